@@ -74,10 +74,21 @@ def latest_tick_versions(ticks: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_TICK_COLUMNS)
 
 
-def clean_ticks(rate_ticks: DataFrame, coins: DataFrame) -> DataFrame:
-    """Valid ticks without repeats or superseded corrections, one row per kept tick."""
-    valid = validate_ticks(rate_ticks, coins).where(F.col("_reason").isNull())
-    return latest_tick_versions(normalize_ticks(valid).repartition("coin_id", "quote_date"))
+def clean_ticks(rate_ticks: DataFrame, coins: DataFrame, day_ranges: bool = False) -> DataFrame:
+    """Valid ticks without repeats or superseded corrections, one row per kept tick.
+
+    Rows are hash-partitioned by (coin_id, quote_date). With ``day_ranges``
+    they are range-partitioned by (quote_date, coin_id) instead, which also
+    keeps every (coin, day) together but gives each task a contiguous run of
+    days: a writer partitioning the output by day then opens few files per
+    task. Range bounds cost one sampling pass, so readers use hashing.
+    """
+    valid = normalize_ticks(validate_ticks(rate_ticks, coins).where(F.col("_reason").isNull()))
+    if day_ranges:
+        valid = valid.repartitionByRange("quote_date", "coin_id")
+    else:
+        valid = valid.repartition("coin_id", "quote_date")
+    return latest_tick_versions(valid)
 
 
 def _last_tick(*fields: str):

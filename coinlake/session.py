@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "coinlake",
     settings = dict(SESSION_DEFAULTS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -63,3 +64,4 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path under the shared work folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+

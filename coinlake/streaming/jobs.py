@@ -10,12 +10,10 @@ tests); a processing-time interval such as "10 minutes" runs continuously.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from coinlake.functions.dates import date_id_of
 from coinlake.functions.numeric import DEFAULT_FACTOR, scale_truncate, scaled_fits_int
@@ -30,7 +28,6 @@ from coinlake.streaming.sinks import file_stream, start, upsert_by_partition, wr
 # How late (in quote time) a tick may land and still count. The feed
 # promises at most 20 days; one more day covers the ten-minute grid.
 TICK_LATENESS = "21 days"
-_LATENESS_MS = 21 * 24 * 3600 * 1000
 
 ERROR_LINE_SCHEMA = T.StructType([LOG_LINES["file_name"], LOG_LINES["line_no"],
                                   T.StructField("line", T.StringType())])
@@ -45,13 +42,16 @@ LOAD_QUARANTINE_SCHEMA = T.StructType([
 TICK_QUARANTINE_SCHEMA = T.StructType([
     RATE_TICKS["tick_id"], RATE_TICKS["coin_id"], RATE_TICKS["price_usd"],
     T.StructField("reason", T.StringType())])
+# Keyed sinks are partitioned by month (yyyymm): a batch rewrites only the
+# months it revises, and a month of closes or hourly counts stays small.
 DAILY_CLOSE_SCHEMA = T.StructType([
-    T.StructField("coin_id", T.LongType()), T.StructField("price_usd", T.DecimalType(18, 2)),
-    T.StructField("n_ticks", T.LongType()), T.StructField("date_id", T.IntegerType())])
+    T.StructField("coin_id", T.LongType()), T.StructField("date_id", T.IntegerType()),
+    T.StructField("price_usd", T.DecimalType(18, 2)), T.StructField("n_ticks", T.LongType()),
+    T.StructField("month", T.IntegerType())])
 HOURLY_COUNT_SCHEMA = T.StructType([
     T.StructField("exchange", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()), T.StructField("n_ticks", T.LongType()),
-    T.StructField("quote_date", T.DateType())])
+    T.StructField("month", T.IntegerType())])
 
 
 def error_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -117,67 +117,34 @@ def tick_ingest_stream(spark: SparkSession, source: str, coins: DataFrame, targe
     return start(writer, trigger)
 
 
-_CLOSE_STATE = ("exchange array<string>, quoted array<bigint>, ingested array<bigint>, "
-                "tick_id array<bigint>, price array<double>")
-_CLOSE_OUT = "coin_id long, quote_date date, last_price double, n_ticks long"
-_SLOT = ["exchange", "quoted"]
-_VERSION = ["ingested", "tick_id"]
-
-
-def _close_per_day(key, batches, state):
-    """State per (coin, day): the latest version of each (exchange, quote time) slot.
-
-    Emits the day's close (last slot by quote time, landing time, tick_id) and
-    the number of slots whenever new ticks arrive; forgets the day once the
-    watermark has passed it by the lateness bound.
-    """
-    coin_id, day = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b[["exchange", "quoted", "ingested", "tick_id", "price"]] for b in batches]
-    if state.exists:
-        ex, qa, ing, tid, pr = state.get
-        frames.append(pd.DataFrame({"exchange": list(ex), "quoted": list(qa),
-                                    "ingested": list(ing), "tick_id": list(tid),
-                                    "price": list(pr)}))
-    slots = (pd.concat(frames, ignore_index=True)
-             .sort_values(_SLOT + _VERSION)
-             .drop_duplicates(subset=_SLOT, keep="last"))
-    state.update((slots["exchange"].tolist(), slots["quoted"].astype("int64").tolist(),
-                  slots["ingested"].astype("int64").tolist(),
-                  slots["tick_id"].astype("int64").tolist(), slots["price"].tolist()))
-    day_end_ms = int(pd.Timestamp(day).value // 1_000_000) + 24 * 3600 * 1000
-    state.setTimeoutTimestamp(day_end_ms + _LATENESS_MS)
-    last = slots.sort_values(["quoted", "ingested", "tick_id"]).iloc[-1]
-    yield pd.DataFrame({"coin_id": [int(coin_id)], "quote_date": [day],
-                        "last_price": [float(last["price"])], "n_ticks": [len(slots)]})
-
-
 def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink: str,
                        checkpoint: str, trigger: str | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the daily close per (coin, day) current while ticks arrive.
 
-    Valid ticks feed a per-(coin, day) state of slot versions, so corrections
-    and late ticks (within the lateness bound) revise their day. Each batch's
-    revised days are upserted into a sink partitioned by date_id.
+    A streaming aggregation per (coin, one-day window of quote time) keeps
+    two things in state: the greatest (quote time, landing time, tick_id,
+    price) over all valid versions - which is always the latest version of
+    its own (exchange, quote time) slot, so corrections need no extra step -
+    and the set of slots, whose size is the clean tick count (at most one
+    per exchange and ten-minute step). Late ticks within the lateness bound
+    revise their day; state is dropped once the watermark passes the day.
+    Each batch's revised days are upserted into a sink partitioned by month.
     """
     checked = tk.validate_ticks(_deduplicated_ticks(spark, source, max_files_per_trigger), coins)
-    valid = checked.where(F.col("_reason").isNull()).select(
-        "coin_id", F.to_date("quoted_at").alias("quote_date"),
-        normalize_exchange("exchange").alias("exchange"),
-        F.unix_micros("_event").alias("quoted"),
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested"),
-        "tick_id", F.col("price_usd").alias("price"), "_event")
-    closes = valid.groupBy("coin_id", "quote_date").applyInPandasWithState(
-        _close_per_day, _CLOSE_OUT, _CLOSE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    valid = checked.where(F.col("_reason").isNull())
+    closes = valid.groupBy("coin_id", F.window("_event", "1 day").alias("day")).agg(
+        F.max(F.struct("quoted_at", "ingested_at", "tick_id", "price_usd")).alias("last"),
+        F.size(F.collect_set(F.struct(normalize_exchange("exchange"), F.col("quoted_at"))))
+        .cast("bigint").alias("n_ticks"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("coin_id", tk.to_cents(F.col("last_price")).alias("price_usd"),
-                               "n_ticks", date_id_of("quote_date").alias("date_id"))
+        date_id = date_id_of(F.col("day.start").cast("timestamp_ntz"))
+        updates = batch.select("coin_id", date_id.alias("date_id"),
+                               tk.to_cents(F.col("last.price_usd")).alias("price_usd"), "n_ticks",
+                               F.floor(date_id / 100).cast("int").alias("month"))
         upsert_by_partition(spark, updates, sink, DAILY_CLOSE_SCHEMA, ["coin_id", "date_id"],
-                            "date_id")
+                            "month")
 
     writer = (closes.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -191,7 +158,7 @@ def tick_counts_hourly_stream(spark: SparkSession, source: str, sink: str, check
 
     Late ticks within the lateness bound still count in their hour. Each
     batch emits the full new count of every revised window, which is upserted
-    into a sink partitioned by the window's day.
+    into a sink partitioned by the window's month.
     """
     ticks = _deduplicated_ticks(spark, source, max_files_per_trigger).select(
         normalize_exchange("exchange").alias("exchange"), "_event")
@@ -202,9 +169,9 @@ def tick_counts_hourly_stream(spark: SparkSession, source: str, sink: str, check
         updates = batch.select(
             "exchange", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
             F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_ticks",
-            F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("quote_date"))
+            F.date_format("w.start", "yyyyMM").cast("int").alias("month"))
         upsert_by_partition(spark, updates, sink, HOURLY_COUNT_SCHEMA,
-                            ["exchange", "window_start"], "quote_date")
+                            ["exchange", "window_start"], "month")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
