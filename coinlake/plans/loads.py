@@ -18,7 +18,7 @@ from coinlake.functions.numeric import DEFAULT_FACTOR, scale_double, scale_trunc
 from coinlake.operators import reporting
 from coinlake.operators.keys import assign_consecutive_ids
 from coinlake.session import new_work_path
-from coinlake.sources import catalog
+from coinlake.sources import catalog, jdbc
 from coinlake.sources.tables import Tables, table_path
 
 TRANSFORMED_DDL = ("id BIGINT, original_id BIGINT, original_rows_count INT, "
@@ -93,6 +93,29 @@ def scale_overwrite_readback(spark: SparkSession, tables_dir: str, target: str |
                            location)
 
 
+def scale_overwrite_jdbc(spark: SparkSession, url: str, source_table: str, target_table: str,
+                         properties: dict[str, str], factor: float = DEFAULT_FACTOR,
+                         partition_column: str | None = None, bounds: tuple[int, int] | None = None,
+                         num_partitions: int | None = None) -> DataFrame:
+    """The scaled overwrite between two database tables, verified by reading the target back.
+
+    Overwriting a table from a lazy read of itself would empty it, so equal
+    source and target names are rejected before anything is read.
+    """
+    if source_table.strip().lower() == target_table.strip().lower():
+        raise ValueError(f"target {target_table!r} is the source")
+    lo, hi = bounds if bounds else (None, None)
+    source = jdbc.jdbc_scan(spark, url, source_table, properties, partition_column, lo, hi,
+                            num_partitions)
+    written = source.withColumn("rows_count_transformed", scale_double("rows_count", factor))
+    jdbc.jdbc_overwrite(written, url, target_table, properties)
+    back = jdbc.jdbc_scan(spark, url, target_table, properties, partition_column, lo, hi,
+                          num_partitions)
+    if multiset_fingerprint(back) != multiset_fingerprint(written):
+        raise RuntimeError(f"read-back of {target_table!r} differs from the written rows")
+    return back
+
+
 @dataclass
 class LoadResult:
     """What one audited load did: the appended rows and its summary figures."""
