@@ -14,9 +14,27 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_PROVEN: dict[tuple, bool] = {}
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows.
+
+    The answer is remembered per application, plan and set of input files, so
+    a dimension read by many jobs of one application is counted once; a
+    rewritten table has new files and is counted again.
+    """
+    try:
+        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+               tuple(sorted(df.inputFiles())), limit)
+    except Exception:  # plans without a stable hash are simply counted
+        key = None
+    if key is not None and key in _PROVEN:
+        return _PROVEN[key]
+    answer = df.limit(limit + 1).count() <= limit
+    if key is not None:
+        _PROVEN[key] = answer
+    return answer
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

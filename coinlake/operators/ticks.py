@@ -165,12 +165,14 @@ def tick_coverage(clean: DataFrame) -> DataFrame:
 def symbol_mismatch(rate_ticks: DataFrame, coins: DataFrame) -> DataFrame:
     """Ticks of known coins whose normalised symbol is NULL or differs from the coin's."""
     dim = checked_broadcast(coins.select("coin_id", F.col("symbol").alias("coin_symbol")))
-    ticks = rate_ticks.select("tick_id", "coin_id", "symbol").dropDuplicates(["tick_id"])
     reported = normalize_symbol("symbol")
     expected = normalize_symbol("coin_symbol")
-    return (ticks.join(dim, "coin_id")
+    # Copies of a tick are identical, so the mismatch test is applied first and
+    # only the (few) mismatching rows are shuffled to drop repeated tick_ids.
+    return (rate_ticks.select("tick_id", "coin_id", "symbol").join(dim, "coin_id")
             .where(reported.isNull() | ~reported.eqNullSafe(expected))
-            .select("tick_id", "coin_id", "symbol", "coin_symbol"))
+            .select("tick_id", "coin_id", "symbol", "coin_symbol")
+            .dropDuplicates(["tick_id"]))
 
 
 def orphan_ticks(rate_ticks: DataFrame, coins: DataFrame) -> DataFrame:
@@ -201,22 +203,6 @@ def reconcile_fact_with_closes(facts: DataFrame, closes: DataFrame) -> DataFrame
                        status.alias("status"))
 
 
-def merge_daily_closes(facts: DataFrame, closes: DataFrame, merge_time) -> DataFrame:
-    """Upsert closes into current facts by (coin, day): closes win, others kept unchanged."""
-    f = facts.select("coin_id", "date_id", F.col("price_usd").alias("_fp"),
-                     F.col("loaded_at").alias("_fl"))
-    c = closes.select("coin_id", "date_id", F.col("price_usd").alias("_cp"),
-                      F.lit(True).alias("_has_close"))
-    merged = f.join(c, ["coin_id", "date_id"], "full")
-    has_close = F.col("_has_close").isNotNull()
-    return merged.select(
-        "coin_id", "date_id",
-        F.when(has_close, F.col("_cp")).otherwise(F.col("_fp")).alias("price_usd"),
-        F.when(has_close, "ticks").otherwise("fact").alias("source"),
-        F.when(has_close, F.lit(merge_time).cast("timestamp_ntz")).otherwise(F.col("_fl"))
-        .alias("loaded_at"))
-
-
 _CLEAN = """clean AS (
   SELECT * FROM (
     SELECT t.tick_id, t.coin_id, upper(trim(t.symbol)) AS symbol, lower(trim(t.exchange)) AS exchange,

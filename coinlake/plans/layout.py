@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinlake.operators import facts as fa
 from coinlake.operators import ticks as tk
 from coinlake.operators.reporting import ntz_literal
 from coinlake.session import new_work_path
+from coinlake.sources.partitioned import table_exists_at, upsert_by_partition
 from coinlake.sources.tables import FACT_RATES, RATE_TICKS, Tables
 
 CLEAN_TICKS_SCHEMA = T.StructType(
@@ -21,7 +23,8 @@ QUARANTINE_SCHEMA = "tick_id bigint, coin_id bigint, price_usd double, reason st
 
 FACT_TABLE_SCHEMA = T.StructType([
     FACT_RATES["coin_id"], FACT_RATES["date_id"], FACT_RATES["price_usd"],
-    T.StructField("source", T.StringType()), FACT_RATES["loaded_at"]])
+    T.StructField("source", T.StringType()), FACT_RATES["loaded_at"],
+    T.StructField("month", T.IntegerType())])
 
 
 def _n_files(spark: SparkSession, n_files: int | None) -> int:
@@ -79,25 +82,26 @@ def upsert_daily_closes(spark: SparkSession, fact_table: str, closes: DataFrame,
     """Merge closes into the fact table at ``fact_table`` by (coin_id, date_id).
 
     Closes win (source 'ticks', loaded_at = merge time); other keys keep their
-    current row. The merged table is checkpointed to the shared folder before
-    it replaces the old files, because it is computed from them. ``initial``
-    seeds a table that does not exist yet.
+    row. The table is partitioned by month and only the months the closes
+    touch are rewritten. ``initial`` (raw fact rows) seeds a table that does
+    not exist yet with its current versions.
     """
     merge_time = merge_time or dt.datetime.now()
-    try:
-        existing = spark.read.schema(FACT_TABLE_SCHEMA).parquet(fact_table)
-        existing.limit(1).count()
-    except Exception:  # no table yet: start from the seed
-        existing = None
-    if existing is None:
+    if not table_exists_at(spark, fact_table, FACT_TABLE_SCHEMA):
         if initial is None:
             raise ValueError(f"no fact table at {fact_table!r} and no seed given")
-        existing = initial
-    current = fa.current_facts(existing.select(*fa.FACT_COLUMNS))
-    merged = tk.merge_daily_closes(current, closes, ntz_literal(merge_time))
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(fact_table)
-    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(fact_table)
+        seed = fa.current_facts(initial.select(*fa.FACT_COLUMNS)).select(
+            *fa.FACT_COLUMNS[:3], F.lit("fact").alias("source"), "loaded_at", _month())
+        seed.write.mode("overwrite").partitionBy("month").parquet(fact_table)
+    updates = closes.select("coin_id", "date_id", "price_usd", F.lit("ticks").alias("source"),
+                            ntz_literal(merge_time).alias("loaded_at"), _month())
+    upsert_by_partition(spark, updates, fact_table, FACT_TABLE_SCHEMA, ["coin_id", "date_id"],
+                        "month")
+    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(fact_table).drop("month")
+
+
+def _month():
+    return F.floor(F.col("date_id") / 100).cast("int").alias("month")
 
 
 def fact_daily_upsert(spark: SparkSession, tables_dir: str, target: str | None = None,

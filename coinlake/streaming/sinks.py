@@ -9,10 +9,13 @@ overwritten per batch, and keyed upserts replace whole key partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from coinlake.sources.partitioned import upsert_by_partition
+
+__all__ = ["file_stream", "read_batches", "start", "upsert_by_partition", "write_batch"]
+
 
 def file_stream(spark: SparkSession, schema: T.StructType, path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,29 +43,3 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """All batches written by :func:`write_batch`, without the batch column."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-
-
-def upsert_by_partition(spark: SparkSession, updates: DataFrame, path: str,
-                        schema: T.StructType, keys: list[str], partition_col: str) -> None:
-    """Replace rows of ``updates``' keys in a Parquet table partitioned by ``partition_col``.
-
-    Only the partitions the batch touches are read and rewritten (dynamic
-    partition overwrite). The merged partitions are checkpointed to the
-    shared folder first, because they are computed from the files they
-    replace. Updates carry the full new row, so replaying a batch is harmless.
-    """
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    merged = updates.select(*schema.fieldNames())
-    try:
-        existing = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-        existing.limit(1).count()
-        kept = existing.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(merged)
-    except Exception:  # the table does not exist before the first batch
-        pass
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
