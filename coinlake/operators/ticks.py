@@ -162,6 +162,25 @@ def tick_coverage(clean: DataFrame) -> DataFrame:
         F.max("hi").alias("last_quoted_at"), F.count(F.lit(1)).alias("n_days"))
 
 
+def exchange_price_spread(clean: DataFrame) -> DataFrame:
+    """Per (coin, quote day) quoted on two or more exchanges: the spread of their closes.
+
+    Each exchange's close is its last clean tick of the day; the spread is
+    the highest minus the lowest close, also relative to the lowest. Both
+    aggregations group by keys that include (coin_id, quote_date), so they
+    run inside the clean-tick partitions.
+    """
+    closes = clean.groupBy("coin_id", "quote_date", "exchange").agg(
+        _last_tick("price_usd").alias("_last")).select(
+        "coin_id", "quote_date", F.col("_last.price_usd").alias("close"))
+    return (closes.groupBy("coin_id", "quote_date").agg(
+        F.count(F.lit(1)).alias("n_exchanges"), F.min("close").alias("low_close"),
+        F.max("close").alias("high_close"))
+        .where(F.col("n_exchanges") >= 2)
+        .withColumn("spread", F.col("high_close") - F.col("low_close"))
+        .withColumn("spread_ratio", F.col("spread") / F.col("low_close")))
+
+
 def symbol_mismatch(rate_ticks: DataFrame, coins: DataFrame) -> DataFrame:
     """Ticks of known coins whose normalised symbol is NULL or differs from the coin's."""
     dim = checked_broadcast(coins.select("coin_id", F.col("symbol").alias("coin_symbol")))
@@ -292,3 +311,14 @@ SELECT coalesce(f.coin_id, c.coin_id) AS coin_id, coalesce(f.date_id, c.date_id)
             WHEN f.coin_id IS NOT NULL THEN 'fact_only' ELSE 'ticks_only' END AS status
 FROM cur f FULL JOIN close c ON f.coin_id = c.coin_id AND f.date_id = c.date_id
 """
+
+EXCHANGE_PRICE_SPREAD_SQL = f"""
+WITH {_CLEAN},
+e AS (SELECT coin_id, quote_date, exchange,
+             arg_max(price_usd, (quoted_at, ingested_at, tick_id)) AS close
+      FROM clean GROUP BY 1, 2, 3)
+SELECT coin_id, quote_date, count(*) AS n_exchanges, min(close) AS low_close,
+       max(close) AS high_close, max(close) - min(close) AS spread,
+       (max(close) - min(close)) / min(close) AS spread_ratio
+FROM e GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -110,3 +110,15 @@ def fact_current_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coin_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coin names shared by several coin ids."""
     return st.coin_namesakes(Tables(spark, tables_dir).coins)
+
+
+def coin_monthly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and month, mean and standard deviation of daily price changes."""
+    t = Tables(spark, tables_dir)
+    return pr.coin_monthly_volatility(t.fact_rates, t.coins, t.calendar)
+
+
+def weekend_price_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin, mean daily change on weekends against weekdays."""
+    t = Tables(spark, tables_dir)
+    return pr.weekend_price_effect(t.fact_rates, t.coins, t.calendar)

@@ -95,3 +95,8 @@ def approx_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_coins(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Coins carrying at least the given share of distinct ticks."""
     return sk.heavy_coins(Tables(spark, tables_dir).rate_ticks, share)
+
+
+def exchange_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and day, the spread between exchanges' closing prices."""
+    return tk.exchange_price_spread(_clean(Tables(spark, tables_dir)))
