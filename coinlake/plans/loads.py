@@ -241,6 +241,44 @@ def surrogate_key_assign(spark: SparkSession, tables_dir: str, high_water_mark:
     return assign_keys(spark, Tables(spark, tables_dir).measures, table)
 
 
+NUMBERS_DDL = "id BIGINT, rows_count INT, created_at TIMESTAMP_NTZ"
+
+
+def reload_and_sum(spark: SparkSession, table: str, values: DataFrame,
+                   load_time: dt.datetime | None = None, location: str | None = None
+                   ) -> DataFrame:
+    """Create the table if missing, replace its rows with ``values`` and sum them.
+
+    ``values`` holds one column ``rows_count``. New rows get ids continuing
+    the table's stored mark (a reload does not restart them) and the load
+    time. Returns one row, ``total_sum``: NULL when no value is present.
+    """
+    load_time = load_time or dt.datetime.now()
+    catalog.ensure_table(spark, table, NUMBERS_DDL, location)
+    keyed, _ = assign_consecutive_ids(
+        values.select(F.col("rows_count").cast("int").alias("rows_count")),
+        lambda count: catalog.reserve_ids(spark, table, count), id_col="id")
+    catalog.reload(spark, table, keyed.select("id", "rows_count",
+                                              reporting.ntz_literal(load_time).alias("created_at")))
+    return spark.table(table).agg(F.sum("rows_count").cast("bigint").alias("total_sum"))
+
+
+def seed_append(spark: SparkSession, table: str, rows: DataFrame,
+                load_time: dt.datetime | None = None, location: str | None = None) -> DataFrame:
+    """Create the table if missing and append ``rows`` (by column name) with new ids.
+
+    Not idempotent by design: every run appends the seed rows again. Returns
+    the table.
+    """
+    load_time = load_time or dt.datetime.now()
+    catalog.ensure_table(spark, table, NUMBERS_DDL, location)
+    keyed, _ = assign_consecutive_ids(
+        rows, lambda count: catalog.reserve_ids(spark, table, count), id_col="id")
+    catalog.append_by_name(spark, table, keyed.withColumn(
+        "created_at", reporting.ntz_literal(load_time)))
+    return spark.table(table)
+
+
 MEASURES_TOTAL_SQL = "SELECT CAST(sum(rows_count) AS BIGINT) AS total_sum FROM measures"
 
 PREVIEW_FIRST_ROWS_SQL = "SELECT id, rows_count, created_at FROM measures ORDER BY id LIMIT 20"

@@ -7,7 +7,9 @@ warehouse.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 HIGH_WATER_MARK = "coinlake.id_high_water_mark"
 
@@ -58,3 +60,31 @@ def reserve_ids(spark: SparkSession, name: str, n: int) -> int:
     start = get_high_water_mark(spark, name)
     set_high_water_mark(spark, name, start + n)
     return start
+
+
+def append_by_name(spark: SparkSession, name: str, df: DataFrame, view: str | None = None
+                   ) -> None:
+    """Append ``df`` into the table's columns of the same names; the others take defaults.
+
+    Runs ``INSERT INTO t (c1, c2, ...) SELECT ...``, so columns are matched by
+    name, not position, and table columns missing from ``df`` get their
+    declared DEFAULT (or NULL).
+    """
+    view = view or f"_append_{uuid.uuid4().hex[:10]}"
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    df.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT INTO {quote_name(name)} ({cols}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def insert_select(spark: SparkSession, name: str, columns: list[str], query: str) -> None:
+    """Append the result of a SQL query into the named columns of a table."""
+    cols = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"INSERT INTO {quote_name(name)} ({cols}) {query}")
+
+
+def reload(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Replace the table's rows with ``df`` (schema, properties and id mark are kept)."""
+    df.write.insertInto(name, overwrite=True)

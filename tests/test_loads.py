@@ -164,3 +164,28 @@ def test_schemas_declared_for_users():
     assert re.sub(r"\s", "", users.USERS_SCHEMA) == \
         "idbigint,namestring,ageint,emailstring,extracted_attimestamp_ntz"
     assert [f.name for f in USER_RECORDS.fields] == ["id", "name", "age", "email", "extracted_at"]
+
+
+def test_reload_and_sum_keeps_ids_growing(spark):
+    from coinlake.sources.series import int_series
+    table = _name("numbers")
+    first = loads.reload_and_sum(spark, table, int_series(spark, 1, 100, "rows_count"))
+    assert first.first().total_sum == 5050
+    five = int_series(spark, 1, 5, "rows_count")
+    assert loads.reload_and_sum(spark, table, five).first().total_sum == 15
+    assert sorted(r.id for r in spark.table(table).collect()) == list(range(101, 106))
+    empty = loads.reload_and_sum(spark, table, five.limit(0))
+    assert empty.first().total_sum is None
+
+
+def test_seed_append_grows_and_matches_by_name(spark):
+    table = _name("seed")
+    seed = spark.createDataFrame([(99999,)], "rows_count int")
+    loads.seed_append(spark, table, seed)
+    rows = loads.seed_append(spark, table, seed).orderBy("id").collect()
+    assert [(r.id, r.rows_count) for r in rows] == [(1, 99999), (2, 99999)]
+    assert all(r.created_at is not None for r in rows)
+    catalog.append_by_name(spark, table, spark.createDataFrame([(7, 3)], "rows_count int, id long"))
+    assert spark.table(table).where("id = 3").first().rows_count == 7
+    catalog.insert_select(spark, table, ["id", "rows_count"], "SELECT 4, 8")
+    assert spark.table(table).count() == 4
