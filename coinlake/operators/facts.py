@@ -10,19 +10,17 @@ from coinlake.operators.common import checked_broadcast, latest_by
 FACT_COLUMNS = ["coin_id", "date_id", "price_usd", "loaded_at"]
 
 
-def current_facts(fact_rates: DataFrame, cluster_by_coin: bool = True) -> DataFrame:
+def current_facts(fact_rates: DataFrame) -> DataFrame:
     """One row per (coin_id, date_id): the latest load, ties the highest price, NULL lowest.
 
-    Repeats and superseded corrections drop. With ``cluster_by_coin`` the rows
-    are hash-partitioned by coin_id first: per-coin windows, joins and
-    aggregations downstream then reuse that partitioning instead of shuffling
-    again. A coin holds at most one row per day, so no coin partition is hot.
+    Repeats and superseded corrections drop. The pick is a combinable
+    maximum, so copies collapse on the map side before the shuffle: even a
+    key repeated across a third of the table reaches its reducer as a few
+    rows. Downstream per-coin windows then shuffle only the de-duplicated
+    facts, at most one per coin and day.
     """
-    src = fact_rates.select(*FACT_COLUMNS)
-    if cluster_by_coin:
-        src = src.repartition("coin_id")
-    return latest_by(src, ["coin_id", "date_id"], ["loaded_at", "price_usd"],
-                     ["price_usd", "loaded_at"])
+    return latest_by(fact_rates.select(*FACT_COLUMNS), ["coin_id", "date_id"],
+                     ["loaded_at", "price_usd"], ["price_usd", "loaded_at"])
 
 
 def coin_names(coins: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def facts_with_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def fact_current_version(fact_rates: DataFrame) -> DataFrame:
     """The daily fact collapsed to its current row per (coin_id, date_id)."""
-    return current_facts(fact_rates, cluster_by_coin=False).select(*FACT_COLUMNS)
+    return current_facts(fact_rates).select(*FACT_COLUMNS)
 
 
 def orphan_facts(fact_rates: DataFrame, coins: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -160,14 +160,22 @@ def nth_highest(df: DataFrame, col: str, n: int, out: str) -> DataFrame:
     return top.agg(F.when(F.count(F.lit(1)) == n, F.min(col)).alias(out))
 
 
+# Positions per bucket in the pair search: bounds the rows one window task sees.
+POSITION_BUCKET = 1 << 16
+
+
 def first_pair_with_sum(lists: DataFrame, target: int = 9, group_col: str = "grp",
-                        pos_col: str = "pos", value_col: str = "num") -> DataFrame:
+                        pos_col: str = "pos", value_col: str = "num",
+                        bucket_size: int = POSITION_BUCKET) -> DataFrame:
     """Per list: the smallest j with an earlier i where value_i + value_j = target; the latest i.
 
     Every value is emitted as an *offer* keyed by itself and as a *probe* keyed
-    by its complement. Inside (list, key), a running maximum of offer
-    positions gives, at each probe, the latest strictly earlier partner.
-    This is linear in the list length, never pairs rows within a group.
+    by its complement. Within (list, key), the latest offer strictly before a
+    probe is its partner. Positions are cut into buckets: a running maximum
+    inside (list, key, bucket) finds partners in the probe's own bucket, and a
+    carried maximum over the earlier buckets (a window over one row per
+    bucket) finds the rest. No task sees more than one bucket of one key, even
+    for a list holding a large share of all rows, and no pairs are formed.
     """
     rows = lists.where(F.col(value_col).isNotNull()).select(
         F.col(group_col).alias("_g"), F.col(pos_col).alias("_pos"), F.col(value_col).alias("_val"))
@@ -175,10 +183,17 @@ def first_pair_with_sum(lists: DataFrame, target: int = 9, group_col: str = "grp
     probes = rows.select("_g", F.try_subtract(F.lit(target).cast("bigint"), F.col("_val"))
                          .alias("_key"), "_pos", F.lit(0).alias("_kind")).where(
         F.col("_key").isNotNull())
-    w = (Window.partitionBy("_g", "_key").orderBy("_pos", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    partner = F.max(F.when(F.col("_kind") == 1, F.col("_pos"))).over(w)
-    hits = (offers.unionByName(probes).withColumn("_i", partner)
+    marks = offers.unionByName(probes).withColumn(
+        "_b", F.floor(F.col("_pos") / F.lit(bucket_size)))
+    offer_pos = F.when(F.col("_kind") == 1, F.col("_pos"))
+    per_bucket = marks.groupBy("_g", "_key", "_b").agg(F.max(offer_pos).alias("_bmax"))
+    earlier = (Window.partitionBy("_g", "_key").orderBy("_b")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select("_g", "_key", "_b", F.max("_bmax").over(earlier).alias("_carry"))
+    within = (Window.partitionBy("_g", "_key", "_b").orderBy("_pos", "_kind")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    partner = F.coalesce(F.max(offer_pos).over(within), F.col("_carry"))
+    hits = (marks.join(carry, ["_g", "_key", "_b"]).withColumn("_i", partner)
             .where((F.col("_kind") == 0) & F.col("_i").isNotNull()))
     best = hits.groupBy("_g").agg(F.min(F.struct(F.col("_pos").alias("j"),
                                                  F.col("_i").alias("i"))).alias("_m"))

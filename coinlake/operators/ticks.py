@@ -1,9 +1,10 @@
 """Intraday price ticks: validation, quarantine, correction handling and daily rollups.
 
-Clean ticks are hash-partitioned by (coin_id, quote_date). Every per-day
-rollup below groups by keys that include both, so it runs inside those
-partitions without another shuffle. Partitioning by the day as well as the
-coin keeps the most-quoted coin spread over hundreds of tasks.
+Repeats and superseded corrections are removed by a combinable maximum per
+(coin, exchange, quote time), so copies collapse on the map side before any
+shuffle. The per-day rollups below group by (coin_id, quote_date): keying by
+the day as well as the coin spreads the most-quoted coin over hundreds of
+tasks, and their partial aggregation shrinks each group before the shuffle.
 """
 
 from __future__ import annotations
@@ -64,9 +65,9 @@ def normalize_ticks(ticks: DataFrame) -> DataFrame:
 def latest_tick_versions(ticks: DataFrame) -> DataFrame:
     """Per (coin, exchange, quote time): the latest landing, ties the highest tick_id.
 
-    Repeated tick_ids are identical rows, so they collapse here too. The
-    grouping includes quote_date (a function of quoted_at) so that it runs in
-    the (coin_id, quote_date) partitions.
+    Repeated tick_ids are identical rows, so they collapse here too, on the
+    map side. quote_date (a function of quoted_at) is carried as a key so the
+    result stays addressable by day.
     """
     kept = latest_by(ticks, ["coin_id", "quote_date", "exchange", "quoted_at"],
                      ["ingested_at", "tick_id"],
@@ -77,18 +78,15 @@ def latest_tick_versions(ticks: DataFrame) -> DataFrame:
 def clean_ticks(rate_ticks: DataFrame, coins: DataFrame, day_ranges: bool = False) -> DataFrame:
     """Valid ticks without repeats or superseded corrections, one row per kept tick.
 
-    Rows are hash-partitioned by (coin_id, quote_date). With ``day_ranges``
-    they are range-partitioned by (quote_date, coin_id) instead, which also
-    keeps every (coin, day) together but gives each task a contiguous run of
-    days: a writer partitioning the output by day then opens few files per
-    task. Range bounds cost one sampling pass, so readers use hashing.
+    With ``day_ranges`` the result is range-partitioned by (quote_date,
+    coin_id) after de-duplication, so each task holds a contiguous run of
+    days and a writer partitioning by day opens few files per task.
     """
     valid = normalize_ticks(validate_ticks(rate_ticks, coins).where(F.col("_reason").isNull()))
+    clean = latest_tick_versions(valid)
     if day_ranges:
-        valid = valid.repartitionByRange("quote_date", "coin_id")
-    else:
-        valid = valid.repartition("coin_id", "quote_date")
-    return latest_tick_versions(valid)
+        clean = clean.repartitionByRange("quote_date", "coin_id")
+    return clean
 
 
 def _last_tick(*fields: str):
@@ -151,7 +149,7 @@ def tick_price_change(clean: DataFrame) -> DataFrame:
 def tick_coverage(clean: DataFrame) -> DataFrame:
     """Per (coin, exchange): clean tick count, first and last quote time, quoted days.
 
-    A first aggregation per (coin, day, exchange) stays in the day partitions;
+    A first aggregation per (coin, day, exchange) is combined on the map side;
     only its small result is shuffled to the (coin, exchange) level.
     """
     per_day = clean.groupBy("coin_id", "quote_date", "exchange").agg(
@@ -166,9 +164,8 @@ def exchange_price_spread(clean: DataFrame) -> DataFrame:
     """Per (coin, quote day) quoted on two or more exchanges: the spread of their closes.
 
     Each exchange's close is its last clean tick of the day; the spread is
-    the highest minus the lowest close, also relative to the lowest. Both
-    aggregations group by keys that include (coin_id, quote_date), so they
-    run inside the clean-tick partitions.
+    the highest minus the lowest close, also relative to the lowest. The
+    second aggregation reuses the first one's (coin_id, quote_date) keys.
     """
     closes = clean.groupBy("coin_id", "quote_date", "exchange").agg(
         _last_tick("price_usd").alias("_last")).select(

@@ -98,3 +98,15 @@ def test_consecutive_ids_cover_the_range(spark):
     reserved = []
     numbered, n = assign_consecutive_ids(df.limit(0), lambda count: reserved.append(count) or 5)
     assert n == 0 and reserved == [0] and numbered.count() == 0
+
+
+def test_first_pair_across_position_buckets(spark):
+    rnd = random.Random(11)
+    lists = {g: [rnd.choice([None] + list(range(-3, 12))) for _ in range(rnd.randint(0, 80))]
+             for g in range(40)}
+    lists[99] = [5] * 300 + [4]  # a long list whose only pair spans many buckets
+    rows = [(g, p, v) for g, nums in lists.items() for p, v in enumerate(nums)]
+    df = spark.createDataFrame(rows, "grp bigint, pos bigint, num bigint").repartition(3)
+    got = {r.grp: (r.i, r.j) for r in rk.first_pair_with_sum(df, 9, bucket_size=7).collect()}
+    want = {g: p for g, nums in lists.items() if (p := _first_pair(nums, 9)) is not None}
+    assert got == want and got[99] == (299, 300)
