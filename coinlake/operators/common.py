@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest side (in rows) that operators ship to every executor. Dimensions of
 # the warehouse (coins, calendar) stay far below it; anything larger is left to
@@ -37,9 +38,42 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return answer
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows."""
-    if row_count_at_most(df, max_rows):
+# Upper bound on the bytes of one broadcast side, applied through the row
+# count: rows x estimated row width (Spark's default size per column type).
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def _column_width(dtype: T.DataType) -> int:
+    """Estimated bytes per value, as Spark's size estimates assume."""
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dtype, T.BooleanType):
+        return 1
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    if isinstance(dtype, T.StructType):
+        return sum(_column_width(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, (T.ArrayType, T.MapType)):
+        return 100
+    return 8
+
+
+def broadcast_row_limit(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                        max_bytes: int = BROADCAST_MAX_BYTES) -> int:
+    """The most rows of ``df`` that stay within both the row and the byte bound."""
+    width = max(8, sum(_column_width(f.dataType) for f in df.schema.fields))
+    return max(1, min(max_rows, max_bytes // width))
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it small.
+
+    The proof is a bounded count (at most limit + 1 rows are read) against a
+    limit derived from ``max_rows`` and ``max_bytes``. A side that fails is
+    joined by a shuffle join instead.
+    """
+    if row_count_at_most(df, broadcast_row_limit(df, max_rows, max_bytes)):
         return F.broadcast(df)
     return df
 

@@ -52,6 +52,24 @@ def clustered_fact_write(spark: SparkSession, tables_dir: str, target: str | Non
     return spark.read.schema(FACT_RATES).parquet(target)
 
 
+# Days of data one table typically spans; sizes the slices of by_day_slices.
+DAYS_PER_TABLE = 365
+
+
+def by_day_slices(df: DataFrame, day_col: str, spread_col: str,
+                  n_partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by day, each day cut into ``k`` slices by ``spread_col``.
+
+    A writer partitioning by day then opens about one file per task (instead
+    of one per task and day), while a day holding a large share of the rows
+    is still spread over ``k`` tasks. ``k`` grows with the partition count, so
+    the layout needs no sampling pass.
+    """
+    n = _n_files(df.sparkSession, n_partitions)
+    k = max(1, n // DAYS_PER_TABLE)
+    return df.repartition(n, F.col(day_col), F.pmod(F.xxhash64(spread_col), F.lit(k)))
+
+
 def ingest_ticks(spark: SparkSession, rate_ticks: DataFrame, coins: DataFrame, target: str,
                  quarantine: str) -> DataFrame:
     """Validate, quarantine, de-duplicate and write clean ticks partitioned by quote day.
@@ -60,7 +78,7 @@ def ingest_ticks(spark: SparkSession, rate_ticks: DataFrame, coins: DataFrame, t
     rewrites exactly the days it holds. The quarantine holds one row per
     rejected tick_id with its first failed rule.
     """
-    clean = tk.clean_ticks(rate_ticks, coins, day_ranges=True)
+    clean = by_day_slices(tk.clean_ticks(rate_ticks, coins), "quote_date", "coin_id")
     (clean.sortWithinPartitions("quote_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("quote_date").parquet(target))
     tk.tick_quarantine(rate_ticks, coins).write.mode("overwrite").parquet(quarantine)
