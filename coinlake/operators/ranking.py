@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.operators.common import BROADCAST_MAX_ROWS
+from coinlake.operators.common import broadcast_row_limit
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -68,7 +68,7 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
     within = F.row_number().over(Window.partitionBy("_b").orderBy(F.desc("_v")))
     ranked = bucketed.select("_v", (_lookup(offsets, F.col("_b")) + within)
                              .cast("bigint").alias("_rank"))
-    if n_distinct <= BROADCAST_MAX_ROWS:
+    if n_distinct <= broadcast_row_limit(ranked):
         ranked = F.broadcast(ranked)
     joined = df.join(ranked, df[value_col] == ranked["_v"], "left")
     return joined.drop("_v").withColumn(

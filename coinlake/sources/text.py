@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinlake.operators.common import BROADCAST_MAX_ROWS
+from coinlake.operators.common import checked_broadcast
 
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -26,8 +26,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file_name", "_start", "_first",
                             F.coalesce(before, F.lit(0)).alias("_before"))
-    if splits.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
+    offsets = checked_broadcast(offsets)
     return (lines.join(offsets, ["file_name", "_start"])
             .select("file_name",
                     (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
