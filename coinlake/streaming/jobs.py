@@ -88,21 +88,40 @@ def incremental_transform_stream(spark: SparkSession, source: str, target: str,
     return start(writer, trigger)
 
 
-def _deduplicated_ticks(spark: SparkSession, source: str, max_files_per_trigger: int | None
-                        ) -> DataFrame:
-    """Arriving ticks with repeated tick_ids dropped; the state expires with the lateness bound."""
+def _tick_events(spark: SparkSession, source: str, max_files_per_trigger: int | None,
+                 lateness: str | None) -> DataFrame:
+    """Arriving ticks with their quote time as event time (``_event``).
+
+    With a ``lateness`` bound the event time carries a watermark: state older
+    than the bound is dropped, and so are ticks arriving later than it. With
+    ``lateness=None`` nothing is dropped, whatever the arrival order, and
+    state is kept for good.
+    """
     ticks = file_stream(spark, RATE_TICKS, source, max_files_per_trigger)
-    return (ticks.withColumn("_event", F.col("quoted_at").cast("timestamp"))
-            .withWatermark("_event", TICK_LATENESS)
-            .dropDuplicates(["tick_id", "_event"]))
+    events = ticks.withColumn("_event", F.col("quoted_at").cast("timestamp"))
+    return events.withWatermark("_event", lateness) if lateness else events
+
+
+def _deduplicated_ticks(spark: SparkSession, source: str, max_files_per_trigger: int | None,
+                        lateness: str | None) -> DataFrame:
+    """Arriving ticks with repeated tick_ids dropped (copies share their quote time)."""
+    events = _tick_events(spark, source, max_files_per_trigger, lateness)
+    keys = ["tick_id", "_event"] if lateness else ["tick_id"]
+    return events.dropDuplicates(keys)
 
 
 def tick_ingest_stream(spark: SparkSession, source: str, coins: DataFrame, target: str,
                        quarantine: str, checkpoint: str, trigger: str | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       lateness: str | None = TICK_LATENESS) -> StreamingQuery:
     """Validate arriving ticks against the coin dimension, drop repeated tick_ids,
-    append clean ticks (exchange and symbol normalised) and quarantine the rest."""
-    checked = tk.validate_ticks(_deduplicated_ticks(spark, source, max_files_per_trigger), coins)
+    append clean ticks (exchange and symbol normalised) and quarantine the rest.
+
+    The tick_id state is kept for ``lateness`` of quote time (see
+    :func:`_tick_events`; None keeps it for good and accepts any order).
+    """
+    checked = tk.validate_ticks(
+        _deduplicated_ticks(spark, source, max_files_per_trigger, lateness), coins)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("_reason").isNull()).select(
@@ -119,7 +138,8 @@ def tick_ingest_stream(spark: SparkSession, source: str, coins: DataFrame, targe
 
 def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink: str,
                        checkpoint: str, trigger: str | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       lateness: str | None = TICK_LATENESS) -> StreamingQuery:
     """Keep the daily close per (coin, day) current while ticks arrive.
 
     A streaming aggregation per (coin, one-day window of quote time) keeps
@@ -127,11 +147,14 @@ def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink:
     price) over all valid versions - which is always the latest version of
     its own (exchange, quote time) slot, so corrections need no extra step -
     and the set of slots, whose size is the clean tick count (at most one
-    per exchange and ten-minute step). Late ticks within the lateness bound
-    revise their day; state is dropped once the watermark passes the day.
-    Each batch's revised days are upserted into a sink partitioned by month.
+    per exchange and ten-minute step). Repeated tick_ids change neither, so
+    no de-duplication state is needed. Late ticks within ``lateness`` revise
+    their day and state is dropped once the watermark passes the day (None:
+    any order is accepted and state is kept). Each batch's revised days are
+    upserted into a sink partitioned by month.
     """
-    checked = tk.validate_ticks(_deduplicated_ticks(spark, source, max_files_per_trigger), coins)
+    checked = tk.validate_ticks(
+        _tick_events(spark, source, max_files_per_trigger, lateness), coins)
     valid = checked.where(F.col("_reason").isNull())
     closes = valid.groupBy("coin_id", F.window("_event", "1 day").alias("day")).agg(
         F.max(F.struct("quoted_at", "ingested_at", "tick_id", "price_usd")).alias("last"),
@@ -153,14 +176,16 @@ def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink:
 
 def tick_counts_hourly_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               trigger: str | None = None,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              lateness: str | None = TICK_LATENESS) -> StreamingQuery:
     """Count distinct landed ticks per (exchange, hour of quote time) while ticks arrive.
 
-    Late ticks within the lateness bound still count in their hour. Each
+    Late ticks within ``lateness`` still count in their hour (None: any
+    arrival order counts, and state is kept). Each
     batch emits the full new count of every revised window, which is upserted
     into a sink partitioned by the window's month.
     """
-    ticks = _deduplicated_ticks(spark, source, max_files_per_trigger).select(
+    ticks = _deduplicated_ticks(spark, source, max_files_per_trigger, lateness).select(
         normalize_exchange("exchange").alias("exchange"), "_event")
     counts = ticks.groupBy("exchange", F.window("_event", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_ticks"))

@@ -84,8 +84,8 @@ def test_fact_daily_upsert_merges_and_repeats(spark, work):
     assert sorted(normalize_rows(got2), key=str) == sorted(want, key=str)
 
 
-def _land(spark, table, landing, parts, n_parts=4):
-    df = read_table(spark, SF, table).withColumn("_seq", F.monotonically_increasing_id())
+def _land(spark, table, landing, parts, n_parts=4, folder=SF):
+    df = read_table(spark, folder, table).withColumn("_seq", F.monotonically_increasing_id())
     cuts = df.approxQuantile("_seq", [i / n_parts for i in range(1, n_parts)], 0.0)
     edges = [None] + cuts + [None]
     for p in parts:
@@ -97,11 +97,11 @@ def _land(spark, table, landing, parts, n_parts=4):
         df.where(cond).drop("_seq").coalesce(1).write.mode("append").parquet(landing)
 
 
-def _run_with_restart(spark, table, work, start):
+def _run_with_restart(spark, table, work, start, folder=SF):
     landing = os.path.join(work, "landing")
-    _land(spark, table, landing, [0, 1])
+    _land(spark, table, landing, [0, 1], folder=folder)
     sj.wait(start(landing))
-    _land(spark, table, landing, [2, 3])
+    _land(spark, table, landing, [2, 3], folder=folder)
     sj.wait(start(landing))
     sj.wait(start(landing))  # nothing new: a further restart adds nothing
 
@@ -151,6 +151,36 @@ def test_stream_tick_counts_hourly(spark, work):
     assert_same_rows(got, sj.STREAM_TICK_COUNTS_HOURLY_SQL, SF)
 
 
+ODD = data_dir("odd")
+
+
+def test_tick_streams_accept_any_arrival_order(spark, work):
+    """The odd tables are not in landing order; without a lateness bound nothing is lost."""
+    coins = read_table(spark, ODD, "coins")
+    target, sink = os.path.join(work, "target"), os.path.join(work, "sink")
+    _run_with_restart(spark, "rate_ticks", os.path.join(work, "a"),
+                      lambda land: sj.tick_ingest_stream(
+                          spark, land, coins, target, os.path.join(work, "q"),
+                          os.path.join(work, "ck1"), max_files_per_trigger=2, lateness=None),
+                      folder=ODD)
+    assert_same_rows(read_batches(spark, target, RATE_TICKS), sj.STREAM_TICK_INGEST_SQL, ODD)
+    _run_with_restart(spark, "rate_ticks", os.path.join(work, "b"),
+                      lambda land: sj.daily_close_stream(
+                          spark, land, coins, sink, os.path.join(work, "ck2"),
+                          max_files_per_trigger=2, lateness=None), folder=ODD)
+    got = spark.read.schema(sj.DAILY_CLOSE_SCHEMA).parquet(sink).select(
+        "coin_id", "date_id", "price_usd", "n_ticks")
+    assert_same_rows(got, tk.DAILY_CLOSE_FACT_SQL, ODD)
+    hourly = os.path.join(work, "hourly")
+    _run_with_restart(spark, "rate_ticks", os.path.join(work, "c"),
+                      lambda land: sj.tick_counts_hourly_stream(
+                          spark, land, hourly, os.path.join(work, "ck3"),
+                          max_files_per_trigger=2, lateness=None), folder=ODD)
+    got = spark.read.schema(sj.HOURLY_COUNT_SCHEMA).parquet(hourly).select(
+        "exchange", "window_start", "window_end", "n_ticks")
+    assert_same_rows(got, sj.STREAM_TICK_COUNTS_HOURLY_SQL, ODD)
+
+
 def test_stream_user_upsert(spark, work):
     users = os.path.join(work, "users")
     _run_with_restart(spark, "user_records", work, lambda land: sj.user_upsert_stream(
