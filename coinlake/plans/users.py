@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinlake.operators import sketches as sk
 from coinlake.operators import users as us
@@ -12,7 +14,8 @@ from coinlake.operators.reporting import ntz_literal
 from coinlake.plans.loads import fresh_table
 from coinlake.session import new_work_path
 from coinlake.sources import catalog
-from coinlake.sources.tables import Tables
+from coinlake.sources.partitioned import merge_partitions
+from coinlake.sources.tables import USER_RECORDS, Tables
 
 
 def latest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +35,6 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STAGING_DDL = ("id BIGINT, name VARCHAR(100), age INT, email VARCHAR(150), "
                "loaded_at TIMESTAMP_NTZ")
-USERS_SCHEMA = "id bigint, name string, age int, email string, extracted_at timestamp_ntz"
 
 
 def full_refresh_staging(spark: SparkSession, records: DataFrame, table: str, quarantine: str,
@@ -62,27 +64,41 @@ def staging_full_refresh(spark: SparkSession, tables_dir: str, table: str | None
                                 new_work_path(spark, "staging_quarantine"), load_time, location)
 
 
+# Hash buckets of the users table: a merge rewrites only the buckets its ids fall in.
+USER_BUCKETS = 64
+
+USERS_TABLE = T.StructType(list(USER_RECORDS.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
+def _bucket(n_buckets: int):
+    return F.pmod(F.xxhash64("id"), F.lit(n_buckets)).cast("int").alias("bucket")
+
+
+def read_users(spark: SparkSession, users_path: str) -> DataFrame:
+    """The users table (one row per id) without its bucket column."""
+    return spark.read.schema(USERS_TABLE).parquet(users_path).select(*us.USER_COLUMNS)
+
+
 def merge_users(spark: SparkSession, batch: DataFrame, users_path: str,
-                quarantine_path: str | None) -> DataFrame:
+                quarantine_path: str | None, n_buckets: int = USER_BUCKETS) -> DataFrame:
     """Merge a batch of extracted users into the users table at ``users_path`` by id.
 
-    Rows without id are appended to ``quarantine_path`` when one is given. The merged table keeps
-    each id's latest version (see :func:`latest_user_versions`), so merging the
-    same batch twice, or batches in any order, gives the same table. The result
-    is checkpointed to the shared folder before it replaces the old files.
+    Rows without id are appended to ``quarantine_path`` when one is given.
+    The table is stored in hash buckets of id; only the buckets the batch
+    touches are read and rewritten. Each id keeps its latest version (see
+    :func:`latest_user_versions`), so merging the same batch twice, or
+    batches in any order, gives the same table.
     """
     if quarantine_path:
         us.users_without_id(batch).write.mode("append").parquet(quarantine_path)
-    incoming = batch.select(*us.USER_COLUMNS)
-    try:
-        existing = spark.read.schema(USERS_SCHEMA).parquet(users_path)
-        existing.limit(1).count()
-        incoming = existing.unionByName(incoming)
-    except Exception:  # first merge: no table yet
-        pass
-    merged = us.latest_user_versions(incoming).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(users_path)
-    return spark.read.schema(USERS_SCHEMA).parquet(users_path)
+    incoming = batch.where(F.col("id").isNotNull()).select(*us.USER_COLUMNS, _bucket(n_buckets))
+
+    def keep_latest(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if existing is None else existing.unionByName(new)
+        return us.latest_user_versions(rows).withColumn("bucket", _bucket(n_buckets))
+
+    merge_partitions(spark, incoming, users_path, USERS_TABLE, "bucket", keep_latest)
+    return read_users(spark, users_path)
 
 
 def user_latest_upsert(spark: SparkSession, tables_dir: str, users_path: str | None = None

@@ -7,6 +7,8 @@ replaced (dynamic partition overwrite); all others stay untouched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,26 +23,40 @@ def table_exists_at(spark: SparkSession, path: str, schema: T.StructType) -> boo
         return False
 
 
-def upsert_by_partition(spark: SparkSession, updates: DataFrame, path: str,
-                        schema: T.StructType, keys: list[str], partition_col: str) -> None:
-    """Replace rows of ``updates``' keys in a Parquet table partitioned by ``partition_col``.
+def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
+                     partition_col: str,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+    """Rewrite only the partitions of ``path`` that ``updates`` touch, as ``merge`` says.
 
-    Only the partitions the updates touch are read and rewritten (dynamic
-    partition overwrite; the touched values, a handful of months, reach the
-    driver). The updates are materialised once, and the merged partitions are
-    checkpointed to the shared folder before they replace the files they were
-    computed from. Updates carry the full new row, so replaying one is harmless.
+    ``merge(existing, updates)`` receives the touched partitions' current rows
+    (None before the first write) and returns their new content. The
+    touched partition values (a bounded handful, such as months or hash
+    buckets) reach the driver. The updates are materialised once, and the
+    merged rows are checkpointed to the shared folder before they replace
+    the files they were computed from (dynamic partition overwrite).
     """
-    updates = updates.select(*schema.fieldNames()).checkpoint(eager=True)
+    cols = schema.fieldNames()
+    updates = updates.select(*cols).checkpoint(eager=True)
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
-    merged = updates
+    existing = None
     if table_exists_at(spark, path, schema):
         existing = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-        kept = existing.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(merged)
-    merged = merged.checkpoint(eager=True)
+    merged = merge(existing, updates).select(*cols).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
+
+def upsert_by_partition(spark: SparkSession, updates: DataFrame, path: str,
+                        schema: T.StructType, keys: list[str], partition_col: str) -> None:
+    """Replace rows of ``updates``' keys in a Parquet table partitioned by ``partition_col``.
+
+    Updates carry the full new row, so replaying one is harmless.
+    """
+    def replace(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+        if existing is None:
+            return new
+        return existing.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+    merge_partitions(spark, updates, path, schema, partition_col, replace)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 import uuid
 
 import pytest
@@ -160,10 +159,13 @@ def test_user_upsert_is_order_insensitive(spark, scratch):
     assert_same_rows(once, us.USER_LATEST_UPSERT_SQL, SF)
 
 
-def test_schemas_declared_for_users():
-    assert re.sub(r"\s", "", users.USERS_SCHEMA) == \
-        "idbigint,namestring,ageint,emailstring,extracted_attimestamp_ntz"
-    assert [f.name for f in USER_RECORDS.fields] == ["id", "name", "age", "email", "extracted_at"]
+def test_users_table_is_bucketed(spark, scratch):
+    path = os.path.join(scratch, _name("users"))
+    users.merge_users(spark, Tables(spark, SF).user_records.where("id % 5 = 0"), path, None,
+                      n_buckets=8)
+    first = {n for n in os.listdir(path) if n.startswith("bucket=")}
+    assert len(first) > 1
+    assert [f.name for f in USER_RECORDS.fields] == users.read_users(spark, path).columns
 
 
 def test_reload_and_sum_keeps_ids_growing(spark):

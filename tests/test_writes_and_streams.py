@@ -15,7 +15,7 @@ from coinlake.operators import logs as lg
 from coinlake.operators import ticks as tk
 from coinlake.operators import users as us
 from coinlake.plans import layout
-from coinlake.plans.users import USERS_SCHEMA
+from coinlake.plans.users import read_users
 from coinlake.sources.tables import FACT_RATES, RATE_TICKS, read_table
 from coinlake.streaming import feed
 from coinlake.streaming import jobs as sj
@@ -186,7 +186,7 @@ def test_stream_user_upsert(spark, work):
     _run_with_restart(spark, "user_records", work, lambda land: sj.user_upsert_stream(
         spark, land, users, os.path.join(work, "q"), os.path.join(work, "ck"),
         max_files_per_trigger=1))
-    assert_same_rows(spark.read.schema(USERS_SCHEMA).parquet(users), us.USER_LATEST_UPSERT_SQL, SF)
+    assert_same_rows(read_users(spark, users), us.USER_LATEST_UPSERT_SQL, SF)
 
 
 def test_price_feed_lands_every_quote_once(spark, work):
