@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinlake.operators.common import broadcast_row_limit
+from coinlake.operators.common import checked_broadcast
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -49,30 +49,75 @@ def _lookup(values: list[int], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str,
+                    extra: tuple[str, str] | None = None) -> DataFrame:
+    """Equi-join on ``cols`` where NULL matches NULL, keeping the left copies of ``cols``.
+
+    ``extra`` adds an ordinary equality between a left and a right column.
+    The right side's key columns are renamed first, so frames derived from
+    one another join without ambiguity.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
+    if extra is not None:
+        cond.append(left[extra[0]] == renamed[extra[1]])
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r_{c}" for c in cols])
+
+
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
+                    partition_cols: list[str] | tuple[str, ...] = (),
                     n_buckets: int | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1 + number of distinct non-NULL values greater than the row's.
-
-    NULLs share the rank after the lowest value. Only the distinct values are
-    ranked (one approxQuantile pass, one bucket count, one partitioned window);
-    they are then joined back, broadcast when their number is within the
-    broadcast bound, otherwise by a shuffle join whose hot keys adaptive
-    execution splits.
+    """Add ``rank_col`` = 1 + number of distinct non-NULL values greater than the row's,
+    counted within ``partition_cols`` (over the whole frame when there are none).
+
+    NULLs share the rank after the lowest value of their partition. Only the
+    distinct (partition, value) pairs are ranked. They are cut into value
+    buckets at global cut points (one approxQuantile pass); a window over the
+    small table of per-(partition, bucket) counts gives each bucket its
+    offset, and a window per (partition, bucket) numbers the values inside.
+    So no task holds a whole partition, however large. The ranks are joined
+    back by (partition, value): broadcast once their number is proven small,
+    otherwise by a shuffle join whose hot keys adaptive execution splits.
     """
+    parts = list(partition_cols)
     nb = n_buckets or _default_buckets(df)
-    values = df.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("_v")).distinct()
+    values = (df.where(F.col(value_col).isNotNull())
+              .select(*parts, F.col(value_col).alias("_v")).distinct())
     cuts = cut_points(values, "_v", nb)
     bucketed = values.withColumn("_b", bucket_of(F.col("_v"), cuts))
-    counts = {r["_b"]: r["count"] for r in bucketed.groupBy("_b").count().collect()}
-    offsets, n_distinct = _offsets(counts, len(cuts) + 1, descending=True)
+    counts = bucketed.groupBy(*parts, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    if not parts:
+        return _dense_rank_whole(df, value_col, rank_col, bucketed, counts, len(cuts) + 1)
+    scope = Window.partitionBy(*parts)
+    higher = scope.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, "_b", F.coalesce(F.sum("_c").over(higher), F.lit(0))
+                            .alias("_off"), F.sum("_c").over(scope).alias("_n"))
+    within = F.row_number().over(Window.partitionBy(*parts, "_b").orderBy(F.desc("_v")))
+    placed = _join_null_safe(bucketed, checked_broadcast(offsets), [*parts, "_b"], "inner")
+    ranked = placed.select(*parts, "_v", (F.col("_off") + within).cast("bigint").alias("_rank"))
+    joined = _join_null_safe(df, checked_broadcast(ranked), parts, "left",
+                             (value_col, "_v")).drop("_v")
+    totals = offsets.groupBy(*parts).agg(F.max("_n").alias("_n"))
+    joined = _join_null_safe(joined, checked_broadcast(totals), parts, "left")
+    rank = F.coalesce(F.col("_rank"), F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("bigint")
+    return joined.withColumn(rank_col, rank).drop("_rank", "_n")
+
+
+def _dense_rank_whole(df: DataFrame, value_col: str, rank_col: str, bucketed: DataFrame,
+                      counts: DataFrame, n_buckets: int) -> DataFrame:
+    """Dense rank over the whole frame: the per-bucket counts (one row per
+    bucket) are collected and turned into literal offsets."""
+    counted = {r["_b"]: r["_c"] for r in counts.collect()}
+    offsets, n_distinct = _offsets(counted, n_buckets, descending=True)
     within = F.row_number().over(Window.partitionBy("_b").orderBy(F.desc("_v")))
     ranked = bucketed.select("_v", (_lookup(offsets, F.col("_b")) + within)
                              .cast("bigint").alias("_rank"))
-    if n_distinct <= broadcast_row_limit(ranked):
-        ranked = F.broadcast(ranked)
-    joined = df.join(ranked, df[value_col] == ranked["_v"], "left")
-    return joined.drop("_v").withColumn(
-        rank_col, F.coalesce(F.col("_rank"), F.lit(n_distinct + 1).cast("bigint"))).drop("_rank")
+    joined = _join_null_safe(df, checked_broadcast(ranked), [], "left",
+                             (value_col, "_v")).drop("_v")
+    rank = F.coalesce(F.col("_rank"), F.lit(n_distinct + 1)).cast("bigint")
+    return joined.withColumn(rank_col, rank).drop("_rank")
 
 
 def number_rows(df: DataFrame, order_col: str, n_buckets: int | None = None

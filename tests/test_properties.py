@@ -110,3 +110,17 @@ def test_first_pair_across_position_buckets(spark):
     got = {r.grp: (r.i, r.j) for r in rk.first_pair_with_sum(df, 9, bucket_size=7).collect()}
     want = {g: p for g, nums in lists.items() if (p := _first_pair(nums, 9)) is not None}
     assert got == want and got[99] == (299, 300)
+
+
+def test_partitioned_dense_rank_matches_brute_force(spark):
+    rnd = random.Random(12)
+    rows = [(i, rnd.choice(["a", "b", "c", None]), rnd.choice([None] + list(range(25))))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "id bigint, day string, v bigint").repartition(5)
+    got = {r.id: r.rank for r in rk.dense_rank_desc(df, "v", "rank", ["day"], n_buckets=4)
+           .collect()}
+    want = {}
+    for i, day, v in rows:
+        distinct = sorted({w for _, d, w in rows if d == day and w is not None}, reverse=True)
+        want[i] = distinct.index(v) + 1 if v is not None else len(distinct) + 1
+    assert got == want
