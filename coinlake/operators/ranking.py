@@ -192,16 +192,34 @@ def second_highest(df: DataFrame, col: str, out: str) -> DataFrame:
     return below_max(df, col).agg(F.max(col).alias(out))
 
 
-def nth_highest(df: DataFrame, col: str, n: int, out: str) -> DataFrame:
+# Up to this rank the n-th highest value is found by a distributed top-n;
+# beyond it, by locating the value bucket that holds rank n.
+TOP_N_LIMIT = 10_000
+
+
+def nth_highest(df: DataFrame, col: str, n: int, out: str,
+                n_buckets: int | None = None) -> DataFrame:
     """One row: the value at dense rank ``n`` from the top, NULL when fewer distinct values.
 
-    The distinct values are aggregated in parallel, then only the top ``n`` of
-    each partition travels to the final top-n merge.
+    For small ``n`` the distinct values go through a top-n (each partition
+    keeps its best ``n``). For large ``n`` the distinct values are counted per
+    value bucket (fixed cut points), the bucket holding rank ``n`` is found
+    from the counts, and only that bucket is searched.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    top = (df.where(F.col(col).isNotNull()).select(col).distinct()
-           .orderBy(F.desc(col)).limit(n))
+    values = df.where(F.col(col).isNotNull()).select(col).distinct()
+    if n > TOP_N_LIMIT:
+        cuts = cut_points(values, col, n_buckets or _default_buckets(df))
+        bucketed = values.withColumn("_b", bucket_of(F.col(col), cuts))
+        counts = {r["_b"]: r["count"] for r in bucketed.groupBy("_b").count().collect()}
+        offsets, _ = _offsets(counts, len(cuts) + 1, descending=True)
+        hit = [b for b in counts if offsets[b] < n <= offsets[b] + counts[b]]
+        if not hit:
+            return values.agg(F.lit(None).cast(df.schema[col].dataType).alias(out))
+        values = bucketed.where(F.col("_b") == hit[0]).select(col)
+        n = n - offsets[hit[0]]
+    top = values.orderBy(F.desc(col)).limit(n)
     return top.agg(F.when(F.count(F.lit(1)) == n, F.min(col)).alias(out))
 
 

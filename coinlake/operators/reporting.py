@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,18 +35,15 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("NULL"))
 
 
-def status_message(summary: DataFrame | None, failed: bool, report_time: dt.datetime) -> DataFrame:
+def status_message(spark: SparkSession, summary: DataFrame | None, failed: bool,
+                   report_time: dt.datetime) -> DataFrame:
     """One row: status ('loaded', 'no data' or 'failed'), figures and a readable message.
 
     ``summary`` is a load_summary row; it is ignored (and may be None) when the
-    run failed.
+    run failed. The message always carries the report time as HH:mm:ss.
     """
     clock = F.date_format(ntz_literal(report_time), "HH:mm:ss")
     if failed or summary is None:
-        spark = summary.sparkSession if summary is not None else None
-        if spark is None:
-            from pyspark.sql import SparkSession
-            spark = SparkSession.getActiveSession()
         return spark.range(1).select(
             F.lit("failed").alias("status"), F.lit(None).cast("bigint").alias("rows_count"),
             F.lit(None).cast("bigint").alias("total_sum"),

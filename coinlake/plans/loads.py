@@ -220,7 +220,7 @@ def run_status_message(spark: SparkSession, tables_dir: str,
         failed = False
     except Exception:  # the report covers failed runs too
         summary, failed = None, True
-    return reporting.status_message(summary, failed, report_time)
+    return reporting.status_message(spark, summary, failed, report_time)
 
 
 def assign_keys(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:

@@ -113,9 +113,9 @@ def test_status_message_variants(spark):
     empty = spark.createDataFrame([(0, None, None, None)],
                                   "rows_count bigint, total_sum bigint, sample_original int, "
                                   "sample_transformed int")
-    row = status_message(empty, False, at).first()
+    row = status_message(spark, empty, False, at).first()
     assert row.status == "no data" and "23:59:01" in row.message
-    failed = status_message(empty, True, at).first()
+    failed = status_message(spark, None, True, at).first()
     assert failed.status == "failed" and failed.rows_count is None and "23:59:01" in failed.message
 
 

@@ -124,3 +124,14 @@ def test_partitioned_dense_rank_matches_brute_force(spark):
         distinct = sorted({w for _, d, w in rows if d == day and w is not None}, reverse=True)
         want[i] = distinct.index(v) + 1 if v is not None else len(distinct) + 1
     assert got == want
+
+
+def test_nth_highest_through_buckets(spark, monkeypatch):
+    rnd = random.Random(13)
+    values = [rnd.randint(0, 300) for _ in range(2000)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(4)
+    distinct = sorted({v for v in values if v is not None}, reverse=True)
+    monkeypatch.setattr(rk, "TOP_N_LIMIT", 0)
+    for n in (1, 2, 57, len(distinct), len(distinct) + 1):
+        got = rk.nth_highest(df, "v", n, "x", n_buckets=5).collect()
+        assert [r.x for r in got] == [distinct[n - 1] if n <= len(distinct) else None]
