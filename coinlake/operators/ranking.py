@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from coinlake.operators.common import checked_broadcast
+from coinlake.operators.common import broadcast_row_limit
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -66,43 +67,89 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return joined.drop(*[f"_r_{c}" for c in cols])
 
 
+# Most (partition, bucket) counts the dense rank brings to the driver to
+# compute offsets there; beyond it the offsets are computed by a window.
+OFFSET_ROWS_MAX = 200_000
+
+
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
                     partition_cols: list[str] | tuple[str, ...] = (),
-                    n_buckets: int | None = None) -> DataFrame:
+                    n_buckets: int | None = None, cuts_from: DataFrame | None = None
+                    ) -> DataFrame:
     """Add ``rank_col`` = 1 + number of distinct non-NULL values greater than the row's,
     counted within ``partition_cols`` (over the whole frame when there are none).
 
     NULLs share the rank after the lowest value of their partition. Only the
     distinct (partition, value) pairs are ranked. They are cut into value
-    buckets at global cut points (one approxQuantile pass); a window over the
-    small table of per-(partition, bucket) counts gives each bucket its
-    offset, and a window per (partition, bucket) numbers the values inside.
-    So no task holds a whole partition, however large. The ranks are joined
-    back by (partition, value): broadcast once their number is proven small,
-    otherwise by a shuffle join whose hot keys adaptive execution splits.
+    buckets at global cut points (one approxQuantile pass), the values of
+    each (partition, bucket) are counted, each bucket gets as offset the
+    count of the higher buckets of its partition, and a window per
+    (partition, bucket) numbers the values inside. No task holds a whole
+    partition, however large. The small counts table is collected (up to
+    OFFSET_ROWS_MAX rows, else the offsets come from a window over it); its
+    sum bounds the ranked values, which decides whether they are broadcast
+    for the join back or joined by a shuffle whose hot keys adaptive
+    execution splits.
+
+    Cut points only balance the buckets; any values of the same type give
+    correct ranks. ``cuts_from`` (a frame with ``value_col``) lets a caller
+    take them from a cheaper source, such as the raw column before an
+    expensive de-duplication.
     """
     parts = list(partition_cols)
     nb = n_buckets or _default_buckets(df)
     values = (df.where(F.col(value_col).isNotNull())
               .select(*parts, F.col(value_col).alias("_v")).distinct())
-    cuts = cut_points(values, "_v", nb)
+    if cuts_from is not None:
+        cuts = cut_points(cuts_from.where(F.col(value_col).isNotNull()), value_col, nb)
+    else:
+        cuts = cut_points(values, "_v", nb)
     bucketed = values.withColumn("_b", bucket_of(F.col("_v"), cuts))
     counts = bucketed.groupBy(*parts, "_b").agg(F.count(F.lit(1)).alias("_c"))
     if not parts:
         return _dense_rank_whole(df, value_col, rank_col, bucketed, counts, len(cuts) + 1)
-    scope = Window.partitionBy(*parts)
-    higher = scope.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, "_b", F.coalesce(F.sum("_c").over(higher), F.lit(0))
-                            .alias("_off"), F.sum("_c").over(scope).alias("_n"))
+    rows = counts.limit(OFFSET_ROWS_MAX + 1).collect()
+    if len(rows) <= OFFSET_ROWS_MAX:
+        offsets, n_values = _partition_offsets(df.sparkSession, counts, rows, parts)
+        offsets = F.broadcast(offsets)
+    else:
+        scope = Window.partitionBy(*parts)
+        higher = scope.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(*parts, "_b", F.coalesce(F.sum("_c").over(higher), F.lit(0))
+                                .alias("_off"), F.sum("_c").over(scope).alias("_n"))
+        n_values = None
     within = F.row_number().over(Window.partitionBy(*parts, "_b").orderBy(F.desc("_v")))
-    placed = _join_null_safe(bucketed, checked_broadcast(offsets), [*parts, "_b"], "inner")
-    ranked = placed.select(*parts, "_v", (F.col("_off") + within).cast("bigint").alias("_rank"))
-    joined = _join_null_safe(df, checked_broadcast(ranked), parts, "left",
-                             (value_col, "_v")).drop("_v")
-    totals = offsets.groupBy(*parts).agg(F.max("_n").alias("_n"))
-    joined = _join_null_safe(joined, checked_broadcast(totals), parts, "left")
+    placed = _join_null_safe(bucketed, offsets, [*parts, "_b"], "inner")
+    ranked = placed.select(*parts, "_v", (F.col("_off") + within).cast("bigint").alias("_rank"),
+                           "_n")
+    if n_values is not None and n_values <= broadcast_row_limit(ranked):
+        ranked = F.broadcast(ranked)
+    joined = _join_null_safe(df, ranked, parts, "left", (value_col, "_v")).drop("_v")
+    # rows with a NULL value take the rank after their partition's lowest value
+    totals = offsets.select(*parts, "_n").distinct()
+    with_totals = _join_null_safe(joined.drop("_n"), totals, parts, "left")
     rank = F.coalesce(F.col("_rank"), F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("bigint")
-    return joined.withColumn(rank_col, rank).drop("_rank", "_n")
+    return with_totals.withColumn(rank_col, rank).drop("_rank", "_n")
+
+
+def _partition_offsets(spark, counts: DataFrame, rows, parts: list[str]
+                       ) -> tuple[DataFrame, int]:
+    """Per (partition, bucket): the values in higher buckets of the partition and
+    the partition's total, computed from the collected counts."""
+    by_part: dict[tuple, list] = {}
+    for r in rows:
+        by_part.setdefault(tuple(r[c] for c in parts), []).append((r["_b"], r["_c"]))
+    out = []
+    for key, buckets in by_part.items():
+        total = sum(c for _, c in buckets)
+        running = 0
+        for b, c in sorted(buckets, reverse=True):
+            out.append((*key, b, running, total))
+            running += c
+    schema = T.StructType([counts.schema[c] for c in parts] + [
+        T.StructField("_b", T.IntegerType()), T.StructField("_off", T.LongType()),
+        T.StructField("_n", T.LongType())])
+    return spark.createDataFrame(out, schema), sum(r["_c"] for r in rows)
 
 
 def _dense_rank_whole(df: DataFrame, value_col: str, rank_col: str, bucketed: DataFrame,
@@ -114,8 +161,9 @@ def _dense_rank_whole(df: DataFrame, value_col: str, rank_col: str, bucketed: Da
     within = F.row_number().over(Window.partitionBy("_b").orderBy(F.desc("_v")))
     ranked = bucketed.select("_v", (_lookup(offsets, F.col("_b")) + within)
                              .cast("bigint").alias("_rank"))
-    joined = _join_null_safe(df, checked_broadcast(ranked), [], "left",
-                             (value_col, "_v")).drop("_v")
+    if n_distinct <= broadcast_row_limit(ranked):
+        ranked = F.broadcast(ranked)
+    joined = _join_null_safe(df, ranked, [], "left", (value_col, "_v")).drop("_v")
     rank = F.coalesce(F.col("_rank"), F.lit(n_distinct + 1)).cast("bigint")
     return joined.withColumn(rank_col, rank).drop("_rank")
 

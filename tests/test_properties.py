@@ -112,7 +112,9 @@ def test_first_pair_across_position_buckets(spark):
     assert got == want and got[99] == (299, 300)
 
 
-def test_partitioned_dense_rank_matches_brute_force(spark):
+@pytest.mark.parametrize("collect_limit", [200_000, 1])
+def test_partitioned_dense_rank_matches_brute_force(spark, monkeypatch, collect_limit):
+    monkeypatch.setattr(rk, "OFFSET_ROWS_MAX", collect_limit)
     rnd = random.Random(12)
     rows = [(i, rnd.choice(["a", "b", "c", None]), rnd.choice([None] + list(range(25))))
             for i in range(600)]
