@@ -90,7 +90,11 @@ def _first_tick(*fields: str):
 
 
 def to_cents(col) -> F.Column:
-    """Round half away from zero to two decimals as DECIMAL(18,2)."""
+    """Round half away from zero to two decimals as DECIMAL(18,2).
+
+    Spark rounds the shortest decimal form of a double, so a price stored as
+    1.005 becomes 1.01 although its binary value lies just below the half.
+    """
     return F.round(col, 2).cast("decimal(18,2)")
 
 
