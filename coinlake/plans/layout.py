@@ -78,7 +78,8 @@ def ingest_ticks(spark: SparkSession, rate_ticks: DataFrame, coins: DataFrame, t
     rewrites exactly the days it holds. The quarantine holds one row per
     rejected tick_id with its first failed rule.
     """
-    clean = by_day_slices(tk.clean_ticks(rate_ticks, coins), "quote_date", "coin_id")
+    clean = by_day_slices(tk.clean_ticks(rate_ticks, coins, by_coin_day=False),
+                          "quote_date", "coin_id")
     (clean.sortWithinPartitions("quote_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("quote_date").parquet(target))
     tk.tick_quarantine(rate_ticks, coins).write.mode("overwrite").parquet(quarantine)
