@@ -48,3 +48,13 @@ def test_series(spark):
 def test_partitioned_jdbc_read_needs_bounds(spark):
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:none", "t", {}, partition_column="id")
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from coinlake.__main__ import main, resolve
+    from tests.conftest import data_dir
+    out = os.path.join(scratch, "cli-out")
+    main(["logs.error_counts_per_file", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).columns == ["file_name", "n_lines", "n_error_lines"]
+    with pytest.raises(SystemExit):
+        resolve("nowhere")
