@@ -1,10 +1,11 @@
 """Run one job over a tables folder and write its result as Parquet.
 
-    spark-submit --py-files coinlake.zip -m coinlake prices.daily_price_change \\
-        /data/warehouse /data/out/daily_price_change
+    spark-submit --py-files coinlake.zip coinlake/__main__.py \\
+        prices.daily_price_change /data/warehouse /data/out/daily_price_change
 
-or locally ``python -m coinlake ...``. The job is ``<module>.<function>`` of
-``coinlake.plans``; it must take (spark, tables_dir) and return a DataFrame.
+or locally ``python -m coinlake prices.daily_price_change ...``. The job is
+``<module>.<function>`` of ``coinlake.plans``; it must take (spark,
+tables_dir) and return a DataFrame.
 The session is the one spark-submit configures (``local[*]`` when run alone).
 """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinlake.functions.text import code_point_length
 from coinlake.operators.common import latest_by
 
 USER_COLUMNS = ["id", "name", "age", "email", "extracted_at"]
@@ -32,8 +33,8 @@ def users_without_id(records: DataFrame) -> DataFrame:
 
 def length_violation(name_col: str = "name", email_col: str = "email"):
     """Which declared length a row breaks, or NULL; NULL values never break a length."""
-    name_long = F.coalesce(F.length(name_col) > NAME_MAX_LENGTH, F.lit(False))
-    email_long = F.coalesce(F.length(email_col) > EMAIL_MAX_LENGTH, F.lit(False))
+    name_long = F.coalesce(code_point_length(name_col) > NAME_MAX_LENGTH, F.lit(False))
+    email_long = F.coalesce(code_point_length(email_col) > EMAIL_MAX_LENGTH, F.lit(False))
     return (F.when(name_long & email_long, "name_and_email_too_long")
             .when(name_long, "name_too_long").when(email_long, "email_too_long"))
 
