@@ -106,16 +106,21 @@ def upsert_daily_closes(spark: SparkSession, fact_table: str, closes: DataFrame,
     not exist yet with its current versions.
     """
     merge_time = merge_time or dt.datetime.now()
-    if not table_exists_at(spark, fact_table, FACT_TABLE_SCHEMA):
-        if initial is None:
-            raise ValueError(f"no fact table at {fact_table!r} and no seed given")
-        seed = fa.current_facts(initial.select(*fa.FACT_COLUMNS)).select(
-            *fa.FACT_COLUMNS[:3], F.lit("fact").alias("source"), "loaded_at", _month())
-        seed.write.mode("overwrite").partitionBy("month").parquet(fact_table)
     updates = closes.select("coin_id", "date_id", "price_usd", F.lit("ticks").alias("source"),
                             ntz_literal(merge_time).alias("loaded_at"), _month())
-    upsert_by_partition(spark, updates, fact_table, FACT_TABLE_SCHEMA, ["coin_id", "date_id"],
-                        "month")
+    if table_exists_at(spark, fact_table, FACT_TABLE_SCHEMA):
+        upsert_by_partition(spark, updates, fact_table, FACT_TABLE_SCHEMA,
+                            ["coin_id", "date_id"], "month")
+    elif initial is None:
+        raise ValueError(f"no fact table at {fact_table!r} and no seed given")
+    else:
+        # first run: seed and closes are merged and written in one pass
+        seed = fa.current_facts(initial.select(*fa.FACT_COLUMNS)).select(
+            *fa.FACT_COLUMNS[:3], F.lit("fact").alias("source"), "loaded_at", _month())
+        kept = seed.join(updates.select("coin_id", "date_id"), ["coin_id", "date_id"],
+                         "left_anti")
+        (kept.unionByName(updates).write.mode("overwrite").partitionBy("month")
+         .parquet(fact_table))
     return spark.read.schema(FACT_TABLE_SCHEMA).parquet(fact_table).drop("month")
 
 
