@@ -9,6 +9,9 @@ Fixed cut points keep every evaluation of the plan on the same buckets.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,12 +31,27 @@ def cut_points(df: DataFrame, col: str, n_buckets: int, rel_err: float = 0.001)
     return sorted({c for c in df.approxQuantile(col, probs, rel_err) if c is not None})
 
 
-def bucket_of(col: Column, cuts: list) -> Column:
-    """Index of the range holding ``col``: the number of cut points below it (0..len(cuts))."""
-    expr = F.lit(0)
-    for c in cuts:
-        expr = expr + F.when(col > F.lit(c), 1).otherwise(0)
-    return expr
+# Up to this many cut points the bucket index is a sum of comparisons inside
+# generated code; beyond it, Spark's Bucketizer finds it by binary search.
+INLINE_CUTS_MAX = 64
+
+
+def with_bucket(df: DataFrame, col: str, cuts: list, out: str = "_b") -> DataFrame:
+    """Add ``out`` = the number of cut points <= ``col`` (0..len(cuts)).
+
+    ``cuts`` must be sorted and distinct. The index is a monotone function of
+    the value, which is all the bucketed orderings need.
+    """
+    if len(cuts) <= INLINE_CUTS_MAX:
+        expr = F.lit(0)
+        for c in cuts:
+            expr = expr + F.when(F.col(col) >= F.lit(c), 1).otherwise(0)
+        return df.withColumn(out, expr)
+    tmp = f"{out}_value"
+    splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    placed = bucketizer.transform(df.withColumn(tmp, F.col(col).cast("double")))
+    return placed.drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
 def _offsets(counts: dict[int, int], n_buckets: int, descending: bool) -> tuple[list[int], int]:
@@ -104,7 +122,7 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
         cuts = cut_points(cuts_from.where(F.col(value_col).isNotNull()), value_col, nb)
     else:
         cuts = cut_points(values, "_v", nb)
-    bucketed = values.withColumn("_b", bucket_of(F.col("_v"), cuts))
+    bucketed = with_bucket(values, "_v", cuts)
     counts = bucketed.groupBy(*parts, "_b").agg(F.count(F.lit(1)).alias("_c"))
     if not parts:
         return _dense_rank_whole(df, value_col, rank_col, bucketed, counts, len(cuts) + 1)
@@ -176,7 +194,7 @@ def number_rows(df: DataFrame, order_col: str, n_buckets: int | None = None
     """
     nb = n_buckets or _default_buckets(df)
     cuts = cut_points(df.select(order_col), order_col, nb)
-    bucketed = df.withColumn("_b", bucket_of(F.col(order_col), cuts))
+    bucketed = with_bucket(df, order_col, cuts)
     counts = {r["_b"]: r["count"] for r in bucketed.groupBy("_b").count().collect()}
     offsets, _ = _offsets(counts, len(cuts) + 1, descending=False)
     within = F.row_number().over(Window.partitionBy("_b").orderBy(order_col))
@@ -201,16 +219,17 @@ def consecutive_values(df: DataFrame, pos_col: str, value_col: str, k: int = 3,
         return src.where(F.col("_v").isNotNull()).select(F.col("_v").alias(value_col)).distinct()
     if cuts is None:
         cuts = cut_points(src, "_p", n_buckets or _default_buckets(df))
-    floors = [int(c // 1) for c in cuts]
-    own = bucket_of(F.col("_p"), cuts)
+    # integer cut points: range b holds the positions cuts[b-1] <= p < cuts[b]
+    cuts = sorted({math.ceil(c) for c in cuts})
+    own = F.col("_own")
     targets = [own]
     for j in range(1, k):
         nxt = own + j
-        # the (j)-th following range starts at floors[nxt - 1] + 1
-        start = F.when(nxt <= len(floors), _lookup([0] + floors, nxt) + 1)
+        # the j-th following range starts at position cuts[nxt - 1]
+        start = F.when(nxt <= len(cuts), _lookup([0] + cuts, nxt))
         targets.append(F.when(start.isNotNull() & (F.col("_p") >= start - (k - 1)), nxt))
-    spread = src.select("_p", "_v", own.alias("_own"),
-                        F.explode(F.array_compact(F.array(*targets))).alias("_t"))
+    spread = with_bucket(src, "_p", cuts, "_own").select(
+        "_p", "_v", "_own", F.explode(F.array_compact(F.array(*targets))).alias("_t"))
     w = Window.partitionBy("_t").orderBy("_p")
     cond = F.lit(True)
     for j in range(1, k):
@@ -225,8 +244,7 @@ def consecutive_values_by_order(df: DataFrame, order_col: str, value_col: str, k
                                 n_buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL values held by ``k`` adjacent rows in ``order_col`` order, gaps ignored."""
     numbered, starts = number_rows(df.select(order_col, value_col), order_col, n_buckets)
-    cuts = sorted({s - 1 for s in starts[1:]})
-    return consecutive_values(numbered, "_rn", value_col, k, cuts=cuts)
+    return consecutive_values(numbered, "_rn", value_col, k, cuts=sorted(set(starts[1:])))
 
 
 def below_max(df: DataFrame, col: str) -> DataFrame:
@@ -259,7 +277,7 @@ def nth_highest(df: DataFrame, col: str, n: int, out: str,
     values = df.where(F.col(col).isNotNull()).select(col).distinct()
     if n > TOP_N_LIMIT:
         cuts = cut_points(values, col, n_buckets or _default_buckets(df))
-        bucketed = values.withColumn("_b", bucket_of(F.col(col), cuts))
+        bucketed = with_bucket(values, col, cuts)
         counts = {r["_b"]: r["count"] for r in bucketed.groupBy("_b").count().collect()}
         offsets, _ = _offsets(counts, len(cuts) + 1, descending=True)
         hit = [b for b in counts if offsets[b] < n <= offsets[b] + counts[b]]

@@ -137,3 +137,26 @@ def test_nth_highest_through_buckets(spark, monkeypatch):
     for n in (1, 2, 57, len(distinct), len(distinct) + 1):
         got = rk.nth_highest(df, "v", n, "x", n_buckets=5).collect()
         assert [r.x for r in got] == [distinct[n - 1] if n <= len(distinct) else None]
+
+
+def test_bucketizer_path_matches_inline_path(spark, monkeypatch):
+    """Many cut points switch the bucket index to a binary search; results stay the same."""
+    rnd = random.Random(14)
+    pairs, next_id, value = [], 0, 7
+    for _ in range(500):
+        next_id += rnd.choice([1, 1, 2])
+        if rnd.random() < 0.4:
+            value = rnd.choice([7, 3, None])
+        pairs.append((next_id, value))
+    df = spark.createDataFrame(pairs, "id bigint, num bigint").repartition(3)
+    inline = ({r[0] for r in rk.consecutive_values(df, "id", "num", 3, n_buckets=20).collect()},
+              {r[0] for r in rk.consecutive_values_by_order(df, "id", "num", 3, n_buckets=20)
+               .collect()},
+              {r.id: r.rank for r in rk.dense_rank_desc(df, "num", n_buckets=20).collect()})
+    monkeypatch.setattr(rk, "INLINE_CUTS_MAX", 0)
+    searched = ({r[0] for r in rk.consecutive_values(df, "id", "num", 3, n_buckets=20).collect()},
+                {r[0] for r in rk.consecutive_values_by_order(df, "id", "num", 3, n_buckets=20)
+                 .collect()},
+                {r.id: r.rank for r in rk.dense_rank_desc(df, "num", n_buckets=20).collect()})
+    assert inline == searched
+    assert inline[0] == _runs_by_position(pairs, 3) and inline[1] == _runs_adjacent(pairs, 3)
