@@ -15,8 +15,10 @@ from coinlake.functions.text import strip_whitespace
 # Relative standard deviation asked of HyperLogLog++ (about 1%, so a 5% error
 # bound holds with a wide margin).
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile summaries: rank error at most 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile summaries: rank error at most 1 / accuracy (0.1%,
+# a tenth of the 1% the reports allow). The summary, and so the per-group
+# aggregation buffer, grows with the accuracy.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_daily_distinct_coins(rate_ticks: DataFrame) -> DataFrame:
