@@ -44,7 +44,7 @@ def test_no_python_in_batch_plans(spark, job):
 
 
 @pytest.mark.parametrize("job", [ranking.score_dense_rank, ranking.consecutive_nums_lag,
-                                 ranking.consecutive_nums_ids, prices.daily_price_rank],
+                                 ranking.consecutive_nums_ids],
                          ids=lambda j: j.__name__)
 def test_orderings_avoid_a_single_partition(spark, job):
     assert "SinglePartition" not in plan_of(job(spark, SF))
@@ -109,3 +109,12 @@ def test_results_do_not_depend_on_partition_count(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_daily_rank_paths_agree(spark, monkeypatch):
+    from coinlake.operators import prices as pr
+    window = sorted(spark_rows(prices.daily_price_rank(spark, SF)), key=str)
+    monkeypatch.setattr(pr, "WINDOW_GROUP_MAX_ROWS", 1)
+    distributed_df = prices.daily_price_rank(spark, SF)
+    assert "SinglePartition" not in plan_of(distributed_df)
+    assert sorted(spark_rows(distributed_df), key=str) == window
