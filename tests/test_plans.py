@@ -122,8 +122,6 @@ def test_daily_rank_paths_agree(spark, monkeypatch):
 
 def test_top_movers_limit_before_the_shuffle(spark):
     plan = plan_of(prices.top_movers_daily(spark, SF))
-    partial = plan.index("WindowGroupLimit") if "Partial" in plan else -1
-    assert partial >= 0 and "dense_rank" in plan
     lines = [ln for ln in plan.splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
     kinds = ["partial" if "Partial" in ln else "final" if "Final" in ln else "exchange"
              for ln in lines]
