@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from coinlake.operators.common import checked_broadcast
 
 
-def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of UTF-8 text files (split on LF, CRLF or CR) with 1-based line numbers."""
-    lines = spark.read.text(paths).select(
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of a text read (a frame with ``value`` straight from a file scan)."""
+    tagged = lines.select(
         F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_start"),
         F.monotonically_increasing_id().alias("_mid"), "value")
-    splits = lines.groupBy("file_name", "_start").agg(
+    splits = tagged.groupBy("file_name", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_start")
                               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file_name", "_start", "_first",
                             F.coalesce(before, F.lit(0)).alias("_before"))
-    offsets = checked_broadcast(offsets)
-    return (lines.join(offsets, ["file_name", "_start"])
+    return (tagged.join(checked_broadcast(offsets), ["file_name", "_start"])
             .select("file_name",
                     (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
                     "value"))
+
+
+def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of UTF-8 text files (split on LF, CRLF or CR) with 1-based line numbers."""
+    return number_lines(spark.read.text(paths))

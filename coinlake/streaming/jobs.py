@@ -22,6 +22,7 @@ from coinlake.operators import logs as lg
 from coinlake.operators import ticks as tk
 from coinlake.operators import users as us
 from coinlake.plans.users import merge_users
+from coinlake.sources.text import number_lines
 from coinlake.sources.tables import LOG_LINES, MEASURES, RATE_TICKS, USER_RECORDS
 from coinlake.streaming.sinks import file_stream, start, upsert_by_partition, write_batch
 
@@ -67,6 +68,28 @@ def error_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     return start(writer, trigger)
 
 
+def error_lines_text_stream(spark: SparkSession, log_dir: str, sink: str, checkpoint: str,
+                            trigger: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Error lines of plain-text log files as they arrive in ``log_dir``.
+
+    Each micro-batch holds whole files; their lines are numbered as in
+    :func:`coinlake.sources.text.read_log_files`, filtered and stripped, and
+    written to a per-batch folder of ``sink`` (a replay rewrites it). Like
+    any file stream it sees new files, not lines appended to old ones.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.text(log_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        write_batch(lg.error_lines(number_lines(batch)), sink, batch_id)
+
+    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return start(writer, trigger)
+
+
 def incremental_transform_stream(spark: SparkSession, source: str, target: str, quarantine: str,
                                  checkpoint: str, factor: float = DEFAULT_FACTOR,
                                  trigger: str | None = None,

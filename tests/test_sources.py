@@ -58,3 +58,36 @@ def test_command_line_runs_a_job(spark, scratch):
     assert spark.read.parquet(out).columns == ["file_name", "n_lines", "n_error_lines"]
     with pytest.raises(SystemExit):
         resolve("nowhere")
+
+
+def test_text_log_stream_numbers_lines(spark, scratch):
+    from coinlake.streaming import jobs as sj
+    from coinlake.streaming.sinks import read_batches
+    base = os.path.join(scratch, "text-stream")
+    landing = os.path.join(base, "logs")
+    os.makedirs(landing, exist_ok=True)
+    # made-up log files, landed in two steps with a restart between them
+    files = {f"app{i}.log": [f"{j} {'ERROR' if (i + j) % 5 == 0 else 'INFO'} event {i}-{j}"
+                             for j in range(200)] for i in range(4)}
+    names = sorted(files)
+
+    def land(batch):
+        for name in batch:
+            with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+                fh.write("\n".join(files[name]) + "\n")
+
+    def run():
+        sj.wait(sj.error_lines_text_stream(spark, landing, os.path.join(base, "sink"),
+                                           os.path.join(base, "ck"), max_files_per_trigger=1))
+
+    land(names[:2])
+    run()
+    land(names[2:])
+    run()
+    run()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line)
+                 for r in read_batches(spark, os.path.join(base, "sink"),
+                                       sj.ERROR_LINE_SCHEMA).collect())
+    want = sorted((name, j + 1, line) for name in names for j, line in enumerate(files[name])
+                  if "ERROR" in line)
+    assert got == want
