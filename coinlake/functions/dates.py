@@ -28,3 +28,18 @@ def previous_day(c) -> Column:
 def month_start(c) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(c), "month")
+
+
+def ntz_as_instant(c, session_tz: str) -> Column:
+    """The instant whose UTC wall clock is the TIMESTAMP_NTZ value.
+
+    Watermarks and time windows need instants; reading the wall clock as UTC
+    (whatever the session zone) keeps one-hour and one-day windows on the
+    wall-clock hours and days of the data.
+    """
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), _col(c)).cast("timestamp")
+
+
+def instant_as_ntz(c, session_tz: str) -> Column:
+    """The UTC wall clock of an instant, as TIMESTAMP_NTZ (inverse of ntz_as_instant)."""
+    return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), _col(c).cast("timestamp_ntz"))

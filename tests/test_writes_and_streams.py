@@ -252,3 +252,27 @@ def test_heavy_coins_exact_share(spark):
                          "GROUP BY coin_id"))
     assert {c for c, s in shares.items() if s >= 0.01} <= set(got)
     assert all(shares[c] >= 0.009 and abs(float(shares[c]) - s) <= 0.001 for c, s in got.items())
+
+
+def test_windowed_streams_do_not_depend_on_the_session_zone(spark, work):
+    coins = read_table(spark, SF, "coins")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        sink, hourly = os.path.join(work, "sink"), os.path.join(work, "hourly")
+        _run_with_restart(spark, "rate_ticks", os.path.join(work, "a"),
+                          lambda land: sj.daily_close_stream(
+                              spark, land, coins, sink, os.path.join(work, "ck1"),
+                              max_files_per_trigger=2))
+        _run_with_restart(spark, "rate_ticks", os.path.join(work, "b"),
+                          lambda land: sj.tick_counts_hourly_stream(
+                              spark, land, hourly, os.path.join(work, "ck2"),
+                              max_files_per_trigger=2))
+        closes = spark.read.schema(sj.DAILY_CLOSE_SCHEMA).parquet(sink).select(
+            "coin_id", "date_id", "price_usd", "n_ticks")
+        counts = spark.read.schema(sj.HOURLY_COUNT_SCHEMA).parquet(hourly).select(
+            "exchange", "window_start", "window_end", "n_ticks")
+        assert_same_rows(closes, tk.DAILY_CLOSE_FACT_SQL, SF)
+        assert_same_rows(counts, sj.STREAM_TICK_COUNTS_HOURLY_SQL, SF)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
