@@ -121,14 +121,10 @@ def _tick_events(spark: SparkSession, source: str, max_files_per_trigger: int |
     state is kept for good.
     """
     ticks = file_stream(spark, RATE_TICKS, source, max_files_per_trigger)
-    events = ticks.withColumn("_event", ntz_as_instant("quoted_at", _session_tz(spark)))
+    events = ticks.withColumn("_event", ntz_as_instant("quoted_at"))
     return events.withWatermark("_event", lateness) if lateness else events
 
 
-def _session_tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def _deduplicated_ticks(spark: SparkSession, source: str, max_files_per_trigger: int | None,
                         lateness: str | None) -> DataFrame:
     """Arriving ticks with repeated tick_ids dropped (copies share their quote time)."""
@@ -189,7 +185,7 @@ def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink:
         .cast("bigint").alias("n_ticks"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        date_id = date_id_of(instant_as_ntz("day.start", _session_tz(spark)))
+        date_id = date_id_of(instant_as_ntz("day.start"))
         updates = batch.select("coin_id", date_id.alias("date_id"),
                                tk.to_cents(F.col("last.price_usd")).alias("price_usd"), "n_ticks",
                                F.floor(date_id / 100).cast("int").alias("month"))
@@ -218,11 +214,10 @@ def tick_counts_hourly_stream(spark: SparkSession, source: str, sink: str, check
         F.count(F.lit(1)).alias("n_ticks"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tz = _session_tz(spark)
-        start_ntz = instant_as_ntz("w.start", tz)
+        start_ntz = instant_as_ntz("w.start")
         updates = batch.select(
             "exchange", start_ntz.alias("window_start"),
-            instant_as_ntz("w.end", tz).alias("window_end"), "n_ticks",
+            instant_as_ntz("w.end").alias("window_end"), "n_ticks",
             (F.year(start_ntz) * 100 + F.month(start_ntz)).cast("int").alias("month"))
         upsert_by_partition(spark, updates, sink, HOURLY_COUNT_SCHEMA,
                             ["exchange", "window_start"], "month")
