@@ -218,3 +218,22 @@ def test_no_python_evaluation_in_batch_plans(spark, star):
 def test_scaled_ids_helpers_cover_null_measure(spark):
     df = spark.createDataFrame([(None,)], "v int").select(F.col("v"))
     assert df.select(scale_truncate("v")).first()[0] is None
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_wall_clock_instants_ignore_the_session_zone(spark, zone):
+    from coinlake.functions.dates import instant_as_ntz, ntz_as_instant
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # the repeated and the skipped hour of New York's 2026 daylight-saving changes
+        values = [dt.datetime(2026, 11, 1, 1, 30, 5, 123456), dt.datetime(2026, 3, 8, 2, 30),
+                  dt.datetime(1969, 12, 31, 23, 59, 59, 999999)]
+        df = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
+        got = df.select(F.unix_micros(ntz_as_instant("ts")).alias("m"),
+                        instant_as_ntz(ntz_as_instant("ts")).alias("back")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = dt.datetime(1970, 1, 1)
+    assert [r.m for r in got] == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
+    assert [r.back for r in got] == values
