@@ -51,7 +51,9 @@ def with_bucket(df: DataFrame, col: str, cuts: list, out: str = "_b") -> DataFra
     splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     placed = bucketizer.transform(df.withColumn(tmp, F.col(col).cast("double")))
-    return placed.drop(tmp).withColumn(out, F.col(out).cast("int"))
+    # a NULL value takes bucket 0, as in the inline comparisons above
+    index = F.when(F.col(col).isNull(), F.lit(0)).otherwise(F.col(out).cast("int"))
+    return placed.withColumn(out, index).drop(tmp)
 
 
 def _offsets(counts: dict[int, int], n_buckets: int, descending: bool) -> tuple[list[int], int]:

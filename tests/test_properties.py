@@ -160,3 +160,12 @@ def test_bucketizer_path_matches_inline_path(spark, monkeypatch):
                 {r.id: r.rank for r in rk.dense_rank_desc(df, "num", n_buckets=20).collect()})
     assert inline == searched
     assert inline[0] == _runs_by_position(pairs, 3) and inline[1] == _runs_adjacent(pairs, 3)
+
+
+def test_null_positions_do_not_break_numbering(spark, monkeypatch):
+    df = spark.createDataFrame([(None, 1)] + [(i, i % 3) for i in range(1, 200)],
+                               "id bigint, num bigint")
+    for limit in (64, 0):
+        monkeypatch.setattr(rk, "INLINE_CUTS_MAX", limit)
+        numbered, _ = rk.number_rows(df, "id", n_buckets=6)
+        assert numbered.count() == 200
