@@ -75,17 +75,15 @@ def latest_tick_versions(ticks: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_TICK_COLUMNS)
 
 
-def clean_ticks(rate_ticks: DataFrame, coins: DataFrame, by_coin_day: bool = True) -> DataFrame:
+def clean_ticks(rate_ticks: DataFrame, coins: DataFrame) -> DataFrame:
     """Valid ticks without repeats or superseded corrections, one row per kept tick.
 
-    With ``by_coin_day`` the de-duplicated ticks (at most one per exchange
-    and quote time) are hash-partitioned by (coin_id, quote_date), so every
-    per-day rollup and window downstream reuses that partitioning instead of
-    shuffling again.
+    No partitioning is forced on the result: the per-day rollups downstream
+    combine on the map side (a handful of partial rows per coin and day leave
+    each task), which moves far less data than shuffling every clean tick.
     """
     valid = normalize_ticks(validate_ticks(rate_ticks, coins).where(F.col("_reason").isNull()))
-    clean = latest_tick_versions(valid)
-    return clean.repartition("coin_id", "quote_date") if by_coin_day else clean
+    return latest_tick_versions(valid)
 
 
 def _last_tick(*fields: str):
