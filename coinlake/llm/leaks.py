@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.llm.bitfilter import mark, passes
 from coinlake.llm.wordbytes import ALNUM, LOWER, blocks, hashes, join, mix, spans, utf8
 
 WINDOW = 8  # template words in a window
 MIN_WORDS = 13  # words in a run that make a leak, or the whole question if it is shorter
-_FILTER_BITS = 1 << 23
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 # Units of measure and money that follow a number.
@@ -86,8 +86,7 @@ def _window_rows(window: int, id_col: str, bits: np.ndarray | None = None):
             for texts in blocks(utf8(batch.column("text"))):
                 found, owner, word, at, kind, own = template_windows(texts, window)
                 if bits is not None:
-                    slot = (found % np.uint64(_FILTER_BITS)).astype(np.int64)
-                    some = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                    some = passes(bits, found)
                     found, owner, word, at = found[some], owner[some], word[some], at[some]
                 values = [own[i:i + window][kind[i:i + window] <= _UNIT].view(np.int64) for i in at.tolist()]
                 ids = batch.column(id_col).take(pa.array(owner + done))
@@ -98,24 +97,6 @@ def _window_rows(window: int, id_col: str, bits: np.ndarray | None = None):
     return rows
 
 
-def _filter_bits(windows: DataFrame) -> np.ndarray:
-    """A bit for each value that window hashes leave when divided by the filter's size.
-
-    Its size is fixed: a larger benchmark makes it let more windows through to
-    the join, which decides.
-    """
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(_FILTER_BITS, bool)
-        for batch in batches:
-            bits[batch.column("hash").to_numpy().view(np.uint64) % np.uint64(_FILTER_BITS)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["bits"])
-
-    total = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for row in windows.select("hash").coalesce(8).mapInArrow(mark, "bits binary").toLocalIterator():
-        total |= np.frombuffer(row["bits"], np.uint8)
-    return total
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that hold a benchmark question: one row per document and question.
 
@@ -132,7 +113,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     asked = items.mapInArrow(_window_rows(window, "item_id"), f"item_id {id_type(items, 'item_id')}, {_WINDOWS}")
     asked = asked.cache()
-    bits = _filter_bits(asked)
+    bits = mark(asked.select("hash"))
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     seen = rows.mapInArrow(_window_rows(window, "doc_id", bits), f"doc_id {id_type(rows, 'doc_id')}, {_WINDOWS}")
     sizes = asked.groupBy("item_id").agg((F.max("at") + window).alias("item_words"))
