@@ -156,26 +156,28 @@ def _has_letter(text: bytes) -> bool:
                            or not rest.isascii() and any(map(str.isalpha, text.decode(errors="ignore"))))
 
 
-def labelled_sample(docs: DataFrame, max_rows: int, max_chars: int = 20_000) -> list:
-    """At most ``max_rows`` labelled texts (text, label) for training, chosen by hash.
+def labelled_sample(docs: DataFrame, rows: int, max_chars: int = 20_000) -> list:
+    """About ``rows`` labelled texts for training, and never more than twice as many.
 
-    Only texts of up to ``max_chars`` characters are taken, which bounds what
-    reaches the driver.
+    ``docs`` has doc_id, text and label. A hash of the id picks the rows, so only
+    their texts reach the driver; texts of over ``max_chars`` characters are left out.
     """
-    return (docs.where(F.col("text").isNotNull() & F.col("label").isNotNull()
-                       & (F.char_length("text") <= max_chars))
-            .orderBy(F.xxhash64("text"), "label").limit(max_rows).collect())
+    usable = docs.where(F.col("text").isNotNull() & F.col("label").isNotNull()
+                        & (F.char_length("text") <= max_chars))
+    share = 1_000_000 * rows // max(1, usable.count()) + 1
+    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    return sorted(picked.select("text", "label").limit(2 * rows).collect())
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of them.
 
     Rows whose checksum of the id leaves 1 when divided by 3 are held out of
-    training. The model is fitted on at most 3,000 of the other rows.
+    training. The model is fitted on about 3,000 of the other rows.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    sample = labelled_sample(docs.where(~held_out).select("text", F.col("lang").alias("label")), 3000)
+    sample = labelled_sample(docs.where(~held_out).select("doc_id", "text", F.col("lang").alias("label")), 3000)
     model = train([r["text"] for r in sample], [r["label"] for r in sample])
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         language_column(model)("text").alias("found"))
