@@ -100,11 +100,32 @@ def band_hashes(ranks: np.ndarray) -> np.ndarray:
     return out
 
 
-_SKETCH = "n_shingles long, node binary, bands array<long>"
+def slot_codes(ranks: np.ndarray) -> np.ndarray:
+    """Four bits of each slot, 16 slots in a 64-bit integer."""
+    bits = (mix(ranks) & np.uint64(15)).reshape(len(ranks), -1, 16)
+    return np.bitwise_or.reduce(bits << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
+
+
+# Slots in which a pair of the wanted similarity may differ: the expected number and five deviations.
+def _most_different(percent: int) -> int:
+    share = (1 - percent / 100) * 15 / 16
+    return int(_SLOTS * share + 5 * (_SLOTS * share * (1 - share)) ** 0.5) + 1
+
+
+def _different_slots(a: str, b: str) -> str:
+    """SQL for the number of slots whose four bits differ between two arrays of codes."""
+    def one(k: int) -> str:
+        x = f"({a}[{k}] ^ {b}[{k}])"
+        pairs = f"({x} | shiftrightunsigned({x}, 1))"
+        return f"bit_count(({pairs} | shiftrightunsigned({pairs}, 2)) & {0x1111111111111111}L)"
+    return " + ".join(map(one, range(_SLOTS // 16)))
+
+
+_SKETCH = "n_shingles long, node binary, bands array<long>, codes array<long>"
 
 
 def _sketch(k: int):
-    """Set size, a 128-bit name of the set, and band hashes of each document."""
+    """Set size, a 128-bit name of the set, band hashes and slot codes of each document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -113,12 +134,14 @@ def _sketch(k: int):
                 names = [np.array([mix(s).sum(), mix(s ^ _STEP).sum()], np.uint64).tobytes() if len(s) else None
                          for s in sets]
                 full = [s for s in sets if len(s)]
-                bands = iter(band_hashes(signatures(full)).view(np.int64)) if full else iter(())
+                ranks = signatures(full)
+                bands, codes = (iter(f(ranks).view(np.int64)) for f in (band_hashes, slot_codes))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(done, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(names, pa.binary()),
-                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "bands"])
+                     *(pa.array([next(x) if len(s) else None for s in sets], pa.list_(pa.int64()))
+                       for x in (bands, codes))],
+                    ["doc_id", "n_shingles", "node", "bands", "codes"])
                 done += len(texts)
     return sketch
 
@@ -149,26 +172,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with equal sets are one node from the start. In each bucket of a
     band, the nodes are first compared with the one that shares most buckets
     with others, which joins large groups over few links. Only nodes of a bucket
-    that are still in different groups are then compared with each other, all of
-    them. Full sets are made for documents in such comparisons only.
+    that are still in different groups are then compared with each other, unless
+    their signatures differ in more slots than a link's ever would (five standard
+    deviations). Full sets are made for documents in such comparisons only.
     """
     id_type = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", "text")
     sketches = written(texts.mapInArrow(_sketch(shingle_words), f"doc_id {id_type}, {_SKETCH}"), "sketches")
     nodes = written(sketches.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands")), "nodes")
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("codes").alias("codes")), "nodes")
     held = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = written(held.join(held.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"), "buckets")
     popular = shared.groupBy("node").agg(F.sum("size").alias("popularity"))
     leaders = (shared.join(popular, "node").groupBy("band")
                .agg(F.max(F.struct("popularity", "node", "n")).alias("top")).select("band", "top.*"))
 
-    # Sizes alone rule out many pairs.
-    near = f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"
+    # Sizes and signatures rule out most pairs before they are made.
+    near = (f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) AND "
+            f"{_different_slots('a_codes', 'b_codes')} <= {_most_different(percent)}")
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     first = (shared.select("band", F.col("node").alias("x"), F.col("n").alias("a_n"))
              .join(leaders.select("band", F.col("node").alias("y"), F.col("n").alias("b_n")), "band")
-             .where("x != y").where(near).select(*pair("x", "y")).distinct())
+             .where("x != y").where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+             .select(*pair("x", "y")).distinct())
     first = written(first, "pairs")
 
     compared = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
@@ -189,9 +216,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = (shared.join(groups, "node", "left")
               .select("band", "node", "n", F.coalesce("component", "node").alias("component")))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    placed = written(placed.join(open_bands.select("band"), "band"), "open-buckets")
+    placed = written(placed.join(open_bands.select("band"), "band").join(nodes.select("node", "codes"), "node"),
+                     "open-buckets")
     side = lambda x: placed.select("band", F.col("node").alias(x), F.col("n").alias(f"{x}_n"),
-                                   F.col("component").alias(f"{x}_in"))
+                                   F.col("component").alias(f"{x}_in"), F.col("codes").alias(f"{x}_codes"))
     rest = (side("a").join(side("b"), "band").where("a < b AND a_in != b_in").where(near).select("a", "b").distinct()
             .join(first, ["a", "b"], "left_anti"))
     more = written(confirmed(rest), "links")
