@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinlake.llm.bitfilter import mark, passes
 from coinlake.llm.storage import written
 from coinlake.llm.wordbytes import utf8
 
@@ -176,12 +177,25 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
                .mapInPandas(compare, "doc_id long, copy long, cut array<int>"))
     cuts = (aligned.where(F.size("cut") > 0).groupBy("doc_id", "copy")
             .agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut")))
-    d, c = docs.alias("d"), written(cuts, "repeated-lines").alias("c")
+    cuts = written(cuts, "repeated-lines")
+    # Only documents that may have cuts are dealt out for the join; the others stay where they are.
+    bits = mark(cuts.select(F.xxhash64("doc_id", "copy").alias("key")))
+    maybe = F.arrow_udf(lambda keys: _among(bits, keys), "boolean")(F.xxhash64(F.col("doc_id").cast("long"), copy))
+    plain = [c for c in docs.columns if c != "cut_lines"]
+    rest = docs.where(~maybe).select(*plain, F.lit(0).alias("cut_lines"))
+    d, c = docs.where(maybe).alias("d"), cuts.hint("merge").alias("c")
     joined = d.join(c, (F.col("d.doc_id") == F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.copy")), "left")
-    rest = F.expr(r"array_join(filter(split(d.text, '\n'), (x, i) -> NOT array_contains(c.cut, i)), '\n')")
-    text = F.when(F.col("c.cut").isNull(), F.col("d.text")).otherwise(rest)
-    kept = [text.alias("text") if name == "text" else F.col(f"d.`{name}`") for name in docs.columns if name != "cut_lines"]
-    return joined.select(*kept, F.coalesce(F.size("c.cut"), F.lit(0)).alias("cut_lines"))
+    left = F.expr(r"array_join(filter(split(d.text, '\n'), (x, i) -> NOT array_contains(c.cut, i)), '\n')")
+    text = F.when(F.col("c.cut").isNull(), F.col("d.text")).otherwise(left)
+    return rest.unionByName(joined.select(
+        *[text.alias("text") if name == "text" else F.col(f"d.`{name}`") for name in plain],
+        F.when(F.col("c.cut").isNull(), 0).otherwise(F.size("c.cut")).alias("cut_lines")))
+
+
+def _among(bits: np.ndarray, keys: pa.Array) -> pa.Array:
+    found = np.zeros(len(keys), bool)
+    found[passes(bits, keys.to_numpy().view(np.uint64))] = True
+    return pa.array(found)
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
