@@ -170,8 +170,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     link others but stand for no group. An empty table gives no rows.
 
     Documents with equal sets are one node from the start. In each bucket of a
-    band, the nodes are first compared with the one that shares most buckets
-    with others, which joins large groups over few links. Only nodes of a bucket
+    band, the nodes are first compared with two of them: the one that shares most
+    buckets with others, and one that differs from band to band. So a node meets
+    many members of a large group, which joins it over few links. Only nodes of a bucket
     that are still in different groups are then compared with each other, unless
     their signatures differ in more slots than a link's ever would (five standard
     deviations). Full sets are made for documents in such comparisons only.
@@ -185,8 +186,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     held = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = written(held.join(held.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"), "buckets")
     popular = shared.groupBy("node").agg(F.sum("size").alias("popularity"))
-    leaders = (shared.join(popular, "node").groupBy("band")
-               .agg(F.max(F.struct("popularity", "node", "n")).alias("top")).select("band", "top.*"))
+    leaders = shared.join(popular, "node").groupBy("band").agg(
+        F.max(F.struct("popularity", "node", "n")).alias("popular"),
+        F.max(F.struct(F.xxhash64("node", "band").alias("popularity"), "node", "n")).alias("random"))
+    leaders = leaders.select("band", F.explode(F.array_distinct(F.array("popular", "random"))).alias("top")).select(
+        "band", "top.node", "top.n")
 
     # Sizes and signatures rule out most pairs before they are made.
     near = (f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) AND "
