@@ -88,7 +88,7 @@ _GATES = (b"licen", b"spdx", b"under", b"cc")
 def _rules() -> tuple[list, list]:
     """Compiled signature rules in order of priority, and compiled phrases."""
     rules = [(label, form, key, keyword.encode(), confidence,
-              re.compile((rb"(?<!" + _WORD + rb")" + around.replace("{name}", name).replace(" ", r"\s+").encode()
+              re.compile((rb"(?<!" + _WORD + rb")" + around.replace("{name}", name).replace(" ", r"\s").encode()
                           + rb"(?!" + _WORD + rb")")))
              for form, key, around, confidence in FORMS for label, keyword, name in LICENSES]
     phrases = [(label, phrase.split()[-1].encode(), re.compile(
