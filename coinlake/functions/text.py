@@ -48,7 +48,7 @@ def normalize_symbol(c) -> Column:
 
 def code_points(c) -> Column:
     """The string as an array of single-code-point strings."""
-    return F.split(_col(c), "(?!$)")
+    return F.split(_col(c), F.lit(""))
 
 
 def sorted_code_points(c) -> Column:

@@ -11,8 +11,7 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def assign_consecutive_ids(df: DataFrame, start: int | Callable[[int], int],
-                           id_col: str = "new_id", materialize: bool = False
-                           ) -> tuple[DataFrame, int]:
+                           id_col: str = "new_id") -> tuple[DataFrame, int]:
     """Number the rows ``start + 1 .. start + n`` in any order; return (rows, n).
 
     ``start`` may be a function that receives ``n`` and returns the start,
@@ -23,13 +22,12 @@ def assign_consecutive_ids(df: DataFrame, start: int | Callable[[int], int],
     partition reaches the driver); each row then gets its partition's offset
     plus its index inside the partition. No shuffle and no single task.
 
-    Counting and numbering evaluate ``df`` twice, so its partitioning must be
-    reproducible (a file scan with filters and projections is). Pass
-    ``materialize=True`` to checkpoint it to the shared folder first.
+    The rows are written to the shared folder first: counting and numbering are
+    two passes, and a file scan may be split differently in each when executors
+    join or leave.
     """
     spark = df.sparkSession
-    if materialize:
-        df = df.checkpoint(eager=True)
+    df = df.checkpoint(eager=True)
     tagged = (df.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())

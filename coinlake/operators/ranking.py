@@ -332,11 +332,6 @@ def first_pair_with_sum(lists: DataFrame, target: int = 9, group_col: str = "grp
                        F.col("_m.j").alias("j"))
 
 
-SECOND_HIGHEST_SALARY_SQL = """
-SELECT max(salary) AS SecondHighestSalary FROM staff
-WHERE salary < (SELECT max(salary) FROM staff)
-"""
-
 NTH_HIGHEST_SALARY_SQL = """
 SELECT (SELECT salary FROM (SELECT DISTINCT salary FROM staff WHERE salary IS NOT NULL)
         ORDER BY salary DESC LIMIT 1 OFFSET 1) AS nth_highest_salary
@@ -351,18 +346,6 @@ SELECT id, score, dense_rank() OVER (ORDER BY score DESC NULLS LAST) AS rank
 FROM scores ORDER BY rank, id
 """
 
-CONSECUTIVE_NUMS_LAG_SQL = """
-SELECT DISTINCT num AS ConsecutiveNums FROM (
-  SELECT num, lag(num, 1) OVER (ORDER BY id) AS p1, lag(num, 2) OVER (ORDER BY id) AS p2
-  FROM num_log) WHERE num = p1 AND num = p2
-"""
-
-CONSECUTIVE_NUMS_IDS_SQL = """
-SELECT DISTINCT a.num AS ConsecutiveNums
-FROM num_log a JOIN num_log b ON b.id = a.id + 1 JOIN num_log c ON c.id = a.id + 2
-WHERE a.num = b.num AND b.num = c.num
-"""
-
 PAIR_SUM_FIRST_SQL = """
 WITH m AS (
   SELECT b.grp, b.pos AS j, max(a.pos) AS i

@@ -12,7 +12,7 @@ from coinlake.operators import facts as fa
 from coinlake.operators import ticks as tk
 from coinlake.operators.reporting import ntz_literal
 from coinlake.session import new_work_path
-from coinlake.sources.partitioned import table_exists_at, upsert_by_partition
+from coinlake.sources.partitioned import merge_partitions, table_exists_at, upsert_by_partition
 from coinlake.sources.tables import FACT_RATES, RATE_TICKS, Tables
 
 CLEAN_TICKS_SCHEMA = T.StructType(
@@ -52,35 +52,35 @@ def clustered_fact_write(spark: SparkSession, tables_dir: str, target: str | Non
     return spark.read.schema(FACT_RATES).parquet(target)
 
 
-# Days of data one table typically spans; sizes the slices of by_day_slices.
-DAYS_PER_TABLE = 365
-
-
-def by_day_slices(df: DataFrame, day_col: str, spread_col: str,
+def by_day_slices(df: DataFrame, day_col: str, spread_col: str, n_days: int,
                   n_partitions: int | None = None) -> DataFrame:
-    """Hash-partition rows by day, each day cut into ``k`` slices by ``spread_col``.
+    """Hash-partition rows by day, each day cut into slices by ``spread_col``.
 
-    A writer partitioning by day then opens about one file per task (instead
-    of one per task and day), while a day holding a large share of the rows
-    is still spread over ``k`` tasks. ``k`` grows with the partition count, so
-    the layout needs no sampling pass.
+    A writer partitioning by day then opens about one file per task, and the
+    ``n_days`` days that a load touches share all partitions: a load of one day
+    is spread over every task. ``spread_col`` should be unique, so that no
+    frequent value fills a slice.
     """
     n = _n_files(df.sparkSession, n_partitions)
-    k = max(1, n // DAYS_PER_TABLE)
-    return df.repartition(n, F.col(day_col), F.pmod(F.xxhash64(spread_col), F.lit(k)))
+    slices = -(-n // max(1, n_days))
+    return df.repartition(n, F.col(day_col), F.pmod(F.xxhash64(spread_col), F.lit(slices)))
 
 
 def ingest_ticks(spark: SparkSession, rate_ticks: DataFrame, coins: DataFrame, target: str,
                  quarantine: str) -> DataFrame:
-    """Validate, quarantine, de-duplicate and write clean ticks partitioned by quote day.
+    """Validate, quarantine, de-duplicate and merge clean ticks into a table by quote day.
 
-    Day partitions are overwritten dynamically, so re-running a landing
-    rewrites exactly the days it holds. The quarantine holds one row per
-    rejected tick_id with its first failed rule.
+    Ticks join those that their days already hold; of the versions of one quote
+    the latest stays. Running a landing again changes nothing. The quarantine
+    holds one row per tick_id that this landing rejected, with its first failed
+    rule.
     """
-    clean = by_day_slices(tk.clean_ticks(rate_ticks, coins), "quote_date", "coin_id")
-    (clean.sortWithinPartitions("quote_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("quote_date").parquet(target))
+    def merge(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+        n_days = new.select("quote_date").distinct().count()
+        both = new if existing is None else tk.latest_tick_versions(existing.unionByName(new))
+        return by_day_slices(both, "quote_date", "tick_id", n_days)
+
+    merge_partitions(spark, tk.clean_ticks(rate_ticks, coins), target, CLEAN_TICKS_SCHEMA, "quote_date", merge)
     tk.tick_quarantine(rate_ticks, coins).write.mode("overwrite").parquet(quarantine)
     return spark.read.schema(CLEAN_TICKS_SCHEMA).parquet(target).select(*tk.CLEAN_TICK_COLUMNS)
 

@@ -8,8 +8,11 @@ collide; library callers pass their own table names and locations.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,15 @@ def multiset_fingerprint(df: DataFrame) -> tuple:
     return tuple(row)
 
 
+def _plain_path(path: str) -> str:
+    """A path without scheme, host, doubled and trailing slashes, for comparing places.
+
+    Equal paths in different stores compare equal, which errs on the safe side.
+    """
+    path = unquote(re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", path.strip(), flags=re.IGNORECASE))
+    return posixpath.normpath(re.sub("/+", "/", path))
+
+
 def scale_overwrite(spark: SparkSession, source: DataFrame, source_ref: str, target: str,
                     factor: float = DEFAULT_FACTOR, location: str | None = None) -> DataFrame:
     """Add rows_count x factor as a double, overwrite ``target`` (schema included), verify.
@@ -62,13 +74,12 @@ def scale_overwrite(spark: SparkSession, source: DataFrame, source_ref: str, tar
     source, since overwriting a table from a lazy read of itself empties it.
     The read-back must carry the same multiset of rows as the written frame.
     """
-    existing = None
+    places = [location] if location else []
     if catalog.table_exists(spark, target):
-        existing = spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote_name(target)}") \
-            .where("col_name = 'Location'").select("data_type").first()
-    same = target == source_ref or (existing is not None and existing[0].rstrip("/").endswith(
-        source_ref.rstrip("/")))
-    if same or (location is not None and location.rstrip("/") == source_ref.rstrip("/")):
+        places += [r[0] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote_name(target)}")
+                   .where("col_name = 'Location'").select("data_type").collect()]
+    read = [_plain_path(f) for f in [source_ref, *source.inputFiles()]]
+    if target == source_ref or any(f"{f}/".startswith(f"{_plain_path(p)}/") for p in places for f in read):
         raise ValueError(f"target {target!r} is the source {source_ref!r}")
     written = source.withColumn("rows_count_transformed", scale_double("rows_count", factor))
     writer = written.write.mode("overwrite").format("parquet")

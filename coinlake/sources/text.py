@@ -4,7 +4,8 @@
 drops line numbers. They are restored without a single-partition pass: each
 split's lines are counted once (one small row per split), every split gets
 the number of lines before it in its file, and each line adds its position
-inside the split. The files must not change between the two passes.
+inside the split. The tagged lines are written to the shared folder first, so
+both passes see the same splits.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of a text read (a frame with ``value`` straight from a file scan)."""
     tagged = lines.select(
         F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_start"),
-        F.monotonically_increasing_id().alias("_mid"), "value")
+        F.monotonically_increasing_id().alias("_mid"), "value").checkpoint(eager=True)
     splits = tagged.groupBy("file_name", "_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_start")

@@ -26,10 +26,6 @@ from coinlake.sources.text import number_lines
 from coinlake.sources.tables import LOG_LINES, MEASURES, RATE_TICKS, USER_RECORDS
 from coinlake.streaming.sinks import file_stream, start, upsert_by_partition, write_batch
 
-# How late (in quote time) a tick may land and still count. The feed
-# promises at most 20 days; one more day covers the ten-minute grid.
-TICK_LATENESS = "21 days"
-
 ERROR_LINE_SCHEMA = T.StructType([LOG_LINES["file_name"], LOG_LINES["line_no"],
                                   T.StructField("line", T.StringType())])
 TRANSFORMED_SCHEMA = T.StructType([
@@ -136,7 +132,7 @@ def _deduplicated_ticks(spark: SparkSession, source: str, max_files_per_trigger:
 def tick_ingest_stream(spark: SparkSession, source: str, coins: DataFrame, target: str,
                        quarantine: str, checkpoint: str, trigger: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       lateness: str | None = TICK_LATENESS) -> StreamingQuery:
+                       lateness: str | None = None) -> StreamingQuery:
     """Validate arriving ticks against the coin dimension, drop repeated tick_ids,
     append clean ticks (exchange and symbol normalised) and quarantine the rest.
 
@@ -162,7 +158,7 @@ def tick_ingest_stream(spark: SparkSession, source: str, coins: DataFrame, targe
 def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink: str,
                        checkpoint: str, trigger: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       lateness: str | None = TICK_LATENESS) -> StreamingQuery:
+                       lateness: str | None = None) -> StreamingQuery:
     """Keep the daily close per (coin, day) current while ticks arrive.
 
     A streaming aggregation per (coin, one-day window of quote time) keeps
@@ -200,7 +196,7 @@ def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink:
 def tick_counts_hourly_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               trigger: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              lateness: str | None = TICK_LATENESS) -> StreamingQuery:
+                              lateness: str | None = None) -> StreamingQuery:
     """Count distinct landed ticks per (exchange, hour of quote time) while ticks arrive.
 
     Late ticks within ``lateness`` still count in their hour (None: any

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from coinlake.functions.text import is_anagram
 from coinlake.functions.numeric import scale_double, scale_truncate, scaled_fits_int
 from coinlake.operators import logs as lg
 from coinlake.operators import prices as pr
@@ -237,3 +238,9 @@ def test_wall_clock_instants_ignore_the_session_zone(spark, zone):
     epoch = dt.datetime(1970, 1, 1)
     assert [r.m for r in got] == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
     assert [r.back for r in got] == values
+
+
+def test_anagrams_compare_whole_code_points(spark):
+    pairs = [("\U0001F600", "\U0001F601", False), ("a\U0001F600", "\U0001F600a", True), ("ab\n", "ba\n", True)]
+    df = spark.createDataFrame(pairs, "s string, t string, want boolean")
+    assert [r[0] == r[1] for r in df.select("want", is_anagram("s", "t")).collect()] == [True] * 3

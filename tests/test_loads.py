@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinlake.operators import users as us
-from coinlake.plans import loads, users
+from coinlake.plans import layout, loads, users
 from coinlake.sources import catalog
-from coinlake.sources.tables import MEASURES, USER_RECORDS, Tables, table_path
+from coinlake.sources.tables import COINS, MEASURES, RATE_TICKS, USER_RECORDS, Tables, table_path
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -191,3 +191,26 @@ def test_seed_append_grows_and_matches_by_name(spark):
     assert spark.table(table).where("id = 3").first().rows_count == 7
     catalog.insert_select(spark, table, ["id", "rows_count"], "SELECT 4, 8")
     assert spark.table(table).count() == 4
+
+
+def test_target_may_not_be_the_source_however_it_is_written(spark, tmp_path):
+    path = str(tmp_path / "measures.parquet")
+    spark.createDataFrame([(1, 10)], "id bigint, rows_count int").write.parquet(path)
+    source = spark.read.parquet(path)
+    for place in (f"file:{path}", f"file://{path}/", f"{path}//", str(tmp_path)):
+        with pytest.raises(ValueError):
+            loads.scale_overwrite(spark, source, path, "never_written", location=place)
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_late_tick_joins_its_day(spark, tmp_path):
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour)
+    tick = lambda i, day, hour: (i, 1, "A", "x", at(day, hour), 1.0 + i, 1.0, at(day, hour))
+    coins = spark.createDataFrame([(1, "A", "Alpha", None)], COINS)
+    target, rejected = str(tmp_path / "ticks"), str(tmp_path / "rejected")
+    load = lambda *rows: layout.ingest_ticks(
+        spark, spark.createDataFrame(list(rows), RATE_TICKS), coins, target, rejected)
+    load(tick(1, 1, 1), tick(2, 1, 2))
+    for _ in range(2):
+        found = load(tick(3, 1, 3), tick(4, 2, 1))
+        assert sorted(r.tick_id for r in found.collect()) == [1, 2, 3, 4]

@@ -68,13 +68,10 @@ def test_dense_rank_matches_brute_force(spark, seed):
 
 
 def _first_pair(nums, target):
-    seen = {}
-    for j, v in enumerate(nums):
-        if v is not None and target - v in seen:
-            return seen[target - v], j
-        if v is not None:
-            seen[v] = j
-    return None
+    """Check every pair: the smallest second position, then the largest first one."""
+    pairs = [(j, -i) for j in range(len(nums)) for i in range(j)
+             if None not in (nums[i], nums[j]) and nums[i] + nums[j] == target]
+    return (-min(pairs)[1], min(pairs)[0]) if pairs else None
 
 
 @pytest.mark.parametrize("seed", [6, 7])
@@ -169,3 +166,41 @@ def test_null_positions_do_not_break_numbering(spark, monkeypatch):
         monkeypatch.setattr(rk, "INLINE_CUTS_MAX", limit)
         numbered, _ = rk.number_rows(df, "id", n_buckets=6)
         assert numbered.count() == 200
+
+
+def test_ids_survive_another_split_of_the_files(spark, tmp_path):
+    spark.range(0, 20_000, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    numbered, n = assign_consecutive_ids(rows, 0)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert n == 20_000 and sorted(r.new_id for r in found) == list(range(1, 20_001))
+    assert {r.id for r in found} == set(range(20_000))
+
+
+def test_salary_runs_and_coverage_by_hand(spark, tmp_path):
+    from coinlake.plans import prices, ranking
+    import datetime as dt
+    from decimal import Decimal
+
+    from coinlake.sources.tables import CALENDAR, COINS, FACT_RATES, NUM_LOG, STAFF
+    day, now = dt.date(2026, 1, 1), dt.datetime(2026, 1, 2)
+    tables = {
+        "staff": (STAFF, [(1, "a", None, 900), (2, "b", None, 900), (3, "c", None, 700), (4, "d", None, None)]),
+        "num_log": (NUM_LOG, [(1, 5), (2, 5), (4, 5), (5, 8), (6, 8), (7, 8)]),
+        "coins": (COINS, [(1, "A", "Alpha", None), (2, "B", "Beta", None)]),
+        "calendar": (CALENDAR, [(20260101, day, False)]),
+        "fact_rates": (FACT_RATES, [(1, 20260101, Decimal("2.00"), now)]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    where = str(tmp_path)
+    assert [r[0] for r in ranking.second_highest_salary(spark, where).collect()] == [700]
+    assert sorted(r[0] for r in ranking.consecutive_nums_lag(spark, where).collect()) == [5, 8]
+    assert [r[0] for r in ranking.consecutive_nums_ids(spark, where).collect()] == [8]
+    assert sorted(tuple(r) for r in prices.coin_coverage(spark, where).collect()) == [
+        ("Alpha", 1, day, day), ("Beta", 0, None, None)]
