@@ -12,7 +12,7 @@ from coinlake.operators import facts as fa
 from coinlake.operators import ticks as tk
 from coinlake.operators.reporting import ntz_literal
 from coinlake.session import new_work_path
-from coinlake.sources.partitioned import merge_partitions, table_exists_at, upsert_by_partition
+from coinlake.sources.partitioned import finish_merge, merge_partitions, table_exists_at, upsert_by_partition
 from coinlake.sources.tables import FACT_RATES, RATE_TICKS, Tables
 
 CLEAN_TICKS_SCHEMA = T.StructType(
@@ -107,6 +107,7 @@ def upsert_daily_closes(spark: SparkSession, fact_table: str, closes: DataFrame,
     merge_time = merge_time or dt.datetime.now()
     updates = closes.select("coin_id", "date_id", "price_usd", F.lit("ticks").alias("source"),
                             ntz_literal(merge_time).alias("loaded_at"), _month())
+    finish_merge(spark, fact_table, FACT_TABLE_SCHEMA, "month")
     if table_exists_at(spark, fact_table, FACT_TABLE_SCHEMA):
         upsert_by_partition(spark, updates, fact_table, FACT_TABLE_SCHEMA,
                             ["coin_id", "date_id"], "month")

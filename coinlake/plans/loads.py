@@ -8,6 +8,7 @@ collide; library callers pass their own table names and locations.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import posixpath
 import re
 import uuid
@@ -230,6 +231,7 @@ def run_status_message(spark: SparkSession, tables_dir: str,
         summary = spark.createDataFrame([summary.first()], summary.schema)
         failed = False
     except Exception:  # the report covers failed runs too
+        logging.getLogger(__name__).exception("the audited load failed")
         summary, failed = None, True
     return reporting.status_message(spark, summary, failed, report_time)
 
@@ -262,7 +264,8 @@ def reload_and_sum(spark: SparkSession, table: str, values: DataFrame,
 
     ``values`` holds one column ``rows_count``. New rows get ids continuing
     the table's stored mark (a reload does not restart them) and the load
-    time. Returns one row, ``total_sum``: NULL when no value is present.
+    time. Returns one row: ``n_rows`` of the table, and ``total_sum``, NULL when
+    no value is present.
     """
     load_time = load_time or dt.datetime.now()
     catalog.ensure_table(spark, table, NUMBERS_DDL, location)
@@ -271,7 +274,17 @@ def reload_and_sum(spark: SparkSession, table: str, values: DataFrame,
         lambda count: catalog.reserve_ids(spark, table, count), id_col="id")
     catalog.reload(spark, table, keyed.select("id", "rows_count",
                                               reporting.ntz_literal(load_time).alias("created_at")))
-    return spark.table(table).agg(F.sum("rows_count").cast("bigint").alias("total_sum"))
+    return spark.table(table).agg(F.count(F.lit(1)).alias("n_rows"),
+                                  F.sum("rows_count").cast("bigint").alias("total_sum"))
+
+
+def measures_reload_sum(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Reload a numbers table from measures with new ids; returns its row count and sum."""
+    location = None
+    if table is None:
+        table, location = fresh_table(spark, "numbers")
+    return reload_and_sum(spark, table, Tables(spark, tables_dir).measures.select("rows_count"),
+                          location=location)
 
 
 def seed_append(spark: SparkSession, table: str, rows: DataFrame,
@@ -292,7 +305,11 @@ def seed_append(spark: SparkSession, table: str, rows: DataFrame,
 
 MEASURES_TOTAL_SQL = "SELECT CAST(sum(rows_count) AS BIGINT) AS total_sum FROM measures"
 
-PREVIEW_FIRST_ROWS_SQL = "SELECT id, rows_count, created_at FROM measures ORDER BY id LIMIT 20"
+MEASURES_RELOAD_SUM_SQL = """
+SELECT count(*) AS n_rows, CAST(sum(rows_count) AS BIGINT) AS total_sum FROM measures
+"""
+
+PREVIEW_FIRST_ROWS_SQL ="SELECT id, rows_count, created_at FROM measures ORDER BY id LIMIT 20"
 
 SCALE_OVERWRITE_READBACK_SQL = """
 SELECT id, rows_count, created_at, CAST(rows_count AS DOUBLE) * CAST(1.1 AS DOUBLE) AS rows_count_transformed

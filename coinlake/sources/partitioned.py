@@ -3,26 +3,54 @@
 Without a table format that supports MERGE, an upsert rewrites whole
 partitions: only the partitions the updates touch are read, merged and
 replaced (dynamic partition overwrite); all others stay untouched.
+
+Spark deletes a partition's old files before it moves the new ones in. The
+merged rows are therefore kept beside the table, under ``_merge``, until the
+replacement has ended, and the next merge first completes one that was cut off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def table_exists_at(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Whether a readable Parquet table is stored at ``path``."""
+    """Whether a Parquet table is stored at ``path``; other errors than a missing folder are raised."""
     try:
-        spark.read.schema(schema).parquet(path).limit(1).count()
-        return True
-    except Exception:  # missing folder or no data files yet
+        return not spark.read.schema(schema).parquet(path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
+_READY = T.StructType([T.StructField("ready", T.BooleanType())])
+
+
+def _mark(spark: SparkSession, path: str, ready: bool) -> None:
+    """Say whether ``_merge/rows`` holds a whole merge that the table may lack."""
+    (spark.createDataFrame([(True,)] if ready else [], _READY).coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}/_merge/ready"))
+
+
+def _replace(rows: DataFrame, path: str, partition_col: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def finish_merge(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
+    """Put the rows of a merge that was cut off while it replaced partitions in their place."""
+    if table_exists_at(spark, f"{path}/_merge/ready", _READY):
+        rows = spark.read.schema(schema).parquet(f"{path}/_merge/rows").select(*schema.fieldNames())
+        _replace(rows, path, partition_col)
+        _mark(spark, path, ready=False)
+
+
 def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
                      partition_col: str,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
@@ -31,21 +59,25 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, schema:
     ``merge(existing, updates)`` receives the touched partitions' current rows
     (None before the first write) and returns their new content. The
     touched partition values (a bounded handful, such as months or hash
-    buckets) reach the driver. The updates are materialised once, and the
-    merged rows are checkpointed to the shared folder before they replace
-    the files they were computed from (dynamic partition overwrite).
+    buckets) reach the driver. The updates are materialised once. A first
+    write replaces nothing, so its rows go straight to the table; later ones
+    are written beside it first (see :func:`finish_merge`). One merge at a
+    time may run on a table.
     """
     cols = schema.fieldNames()
+    finish_merge(spark, path, schema, partition_col)
     updates = updates.select(*cols).checkpoint(eager=True)
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
-    existing = None
-    if table_exists_at(spark, path, schema):
-        existing = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-    merged = merge(existing, updates).select(*cols).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    if not table_exists_at(spark, path, schema):
+        _replace(merge(None, updates).select(*cols), path, partition_col)
+        return
+    existing = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
+    (merge(existing, updates).select(*cols).write.mode("overwrite")
+     .partitionBy(partition_col).parquet(f"{path}/_merge/rows"))
+    _mark(spark, path, ready=True)
+    finish_merge(spark, path, schema, partition_col)
 
 
 def upsert_by_partition(spark: SparkSession, updates: DataFrame, path: str,

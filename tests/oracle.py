@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["coins", "calendar", "rate_ticks", "fact_rates", "measures", "user_records",
-          "log_lines", "staff", "scores", "num_log", "number_lists", "word_pairs"]
+          "log_lines", "log_files", "staff", "scores", "num_log", "number_lists", "word_pairs"]
 
 
 def _norm(v):
