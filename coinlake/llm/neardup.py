@@ -25,6 +25,7 @@ from coinlake.llm.wordbytes import LOWER, NONSPACE, blocks, group_counts, hashes
 BANDS, ROWS = 40, 6
 _SLOTS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PARITY_WORDS = 32
 _LEVEL = 56  # a rank holds its step above this bit and a random fraction below
 
 
@@ -100,32 +101,36 @@ def band_hashes(ranks: np.ndarray) -> np.ndarray:
     return out
 
 
-def slot_codes(ranks: np.ndarray) -> np.ndarray:
-    """Four bits of each slot, 16 slots in a 64-bit integer."""
-    bits = (mix(ranks) & np.uint64(15)).reshape(len(ranks), -1, 16)
-    return np.bitwise_or.reduce(bits << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """2,048 bits of each set in 64-bit integers: whether an odd number of its items falls on the bit.
 
+    Shared items cancel out between two sets, so their bits differ in no more
+    places than the sets have items of their own.
+    """
+    items = np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64)
+    owner = np.repeat(np.arange(len(sets)), np.fromiter(map(len, sets), np.int64, len(sets)))
+    out = np.zeros((len(sets), _PARITY_WORDS), np.uint64)
+    word = owner * _PARITY_WORDS + (items >> np.uint64(6)).astype(np.int64) % _PARITY_WORDS
+    np.bitwise_xor.at(out.reshape(-1), word, np.uint64(1) << (items & np.uint64(63)))
+    return out
 
-# Slots in which a pair of the wanted similarity may differ: the expected number and five deviations.
-def _most_different(percent: int) -> int:
-    share = (1 - percent / 100) * 15 / 16
-    return int(_SLOTS * share + 5 * (_SLOTS * share * (1 - share)) ** 0.5) + 1
 
+def may_link(percent: int) -> str:
+    """SQL that holds for every pair of at least ``percent`` similarity, and for few others.
 
-def _different_slots(a: str, b: str) -> str:
-    """SQL for the number of slots whose four bits differ between two arrays of codes."""
-    def one(k: int) -> str:
-        x = f"({a}[{k}] ^ {b}[{k}])"
-        pairs = f"({x} | shiftrightunsigned({x}, 1))"
-        return f"bit_count(({pairs} | shiftrightunsigned({pairs}, 2)) & {0x1111111111111111}L)"
-    return " + ".join(map(one, range(_SLOTS // 16)))
+    Reads the sizes a_n and b_n and the parities a_bits and b_bits. Differing
+    bits are a lower bound of the items that only one of the sets has.
+    """
+    apart = " + ".join(f"bit_count(a_bits[{k}] ^ b_bits[{k}])" for k in range(_PARITY_WORDS))
+    return (f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) AND "
+            f"{100 + percent} * ({apart}) <= {100 - percent} * (a_n + b_n)")
 
 
-_SKETCH = "n_shingles long, node binary, bands array<long>, codes array<long>"
+_SKETCH = "n_shingles long, node binary, bands array<long>, bits array<long>"
 
 
 def _sketch(k: int):
-    """Set size, a 128-bit name of the set, band hashes and slot codes of each document."""
+    """Set size, a 128-bit name of the set, band hashes and parities of each document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -134,14 +139,13 @@ def _sketch(k: int):
                 names = [np.array([mix(s).sum(), mix(s ^ _STEP).sum()], np.uint64).tobytes() if len(s) else None
                          for s in sets]
                 full = [s for s in sets if len(s)]
-                ranks = signatures(full)
-                bands, codes = (iter(f(ranks).view(np.int64)) for f in (band_hashes, slot_codes))
+                bands, bits = (iter(x.view(np.int64)) for x in (band_hashes(signatures(full)), parities(full)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(done, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(names, pa.binary()),
                      *(pa.array([next(x) if len(s) else None for s in sets], pa.list_(pa.int64()))
-                       for x in (bands, codes))],
-                    ["doc_id", "n_shingles", "node", "bands", "codes"])
+                       for x in (bands, bits))],
+                    ["doc_id", "n_shingles", "node", "bands", "bits"])
                 done += len(texts)
     return sketch
 
@@ -174,15 +178,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets with others, and one that differs from band to band. So a node meets
     many members of a large group, which joins it over few links. Only nodes of a bucket
     that are still in different groups are then compared with each other, unless
-    their signatures differ in more slots than a link's ever would (five standard
-    deviations). Full sets are made for documents in such comparisons only.
+    their sizes or parities prove that they have too little in common. Full sets
+    are made only for documents that share a bucket.
     """
     id_type = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", "text")
     sketches = written(texts.mapInArrow(_sketch(shingle_words), f"doc_id {id_type}, {_SKETCH}"), "sketches")
     nodes = written(sketches.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands"),
-        F.first("codes").alias("codes")), "nodes")
+        F.first("bits").alias("bits")), "nodes")
     held = nodes.select("node", "n", F.explode("bands").alias("band"))
     shared = written(held.join(held.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"), "buckets")
     popular = shared.groupBy("node").agg(F.sum("size").alias("popularity"))
@@ -192,9 +196,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     leaders = leaders.select("band", F.explode(F.array_distinct(F.array("popular", "random"))).alias("top")).select(
         "band", "top.node", "top.n")
 
-    # Sizes and signatures rule out most pairs before they are made.
-    near = (f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) AND "
-            f"{_different_slots('a_codes', 'b_codes')} <= {_most_different(percent)}")
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     first = (shared.select("band", F.col("node").alias("x"), F.col("n").alias("a_n"))
              .join(leaders.select("band", F.col("node").alias("y"), F.col("n").alias("b_n")), "band")
@@ -219,12 +220,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = components(links)
     placed = (shared.join(groups, "node", "left")
               .select("band", "node", "n", F.coalesce("component", "node").alias("component")))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    placed = written(placed.join(open_bands.select("band"), "band").join(nodes.select("node", "codes"), "node"),
-                     "open-buckets")
+    # A bucket's largest group isn't compared with itself: only nodes outside of it look for partners.
+    open_bands = (placed.groupBy("band", "component").agg(F.count("*").alias("held")).groupBy("band")
+                  .agg(F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("groups"))
+                  .where("groups > 1").select("band", F.col("main.component").alias("main")))
+    placed = written(placed.join(open_bands, "band").join(nodes.select("node", "bits"), "node")
+                     .withColumn("main", F.col("component") == F.col("main")), "open-buckets")
     side = lambda x: placed.select("band", F.col("node").alias(x), F.col("n").alias(f"{x}_n"),
-                                   F.col("component").alias(f"{x}_in"), F.col("codes").alias(f"{x}_codes"))
-    rest = (side("a").join(side("b"), "band").where("a < b AND a_in != b_in").where(near).select("a", "b").distinct()
+                                   F.col("main").alias(f"{x}_main"), F.col("component").alias(f"{x}_in"),
+                                   F.col("bits").alias(f"{x}_bits"))
+    rest = (side("a").where("NOT a_main").join(side("b"), "band").where("a_in != b_in AND (b_main OR a < b)")
+            .where(may_link(percent)).select(*pair("a", "b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     more = written(confirmed(rest), "links")
     if not more.isEmpty():

@@ -183,3 +183,19 @@ def test_empty_tables(spark, docs):
                neardup.near_duplicates(none), repeats.remove_repeats(none), leaks.find_leaks(none, items),
                leaks.find_leaks(docs, items), nearest.top_inner_products(vectors, vectors, 5)):
         assert df.count() == 0
+
+
+def test_parities_rule_out_no_similar_pair(spark):
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 9, 90, 900, 9000):
+        base = rng.integers(0, 2**63, size, np.uint64)
+        for own in (0, size // 9, size // 8, size // 2):
+            sets.append(np.unique(np.concatenate([base[own:], rng.integers(0, 2**63, own, np.uint64)])))
+    rows = [(i, len(s), bits) for i, (s, bits) in enumerate(zip(sets, neardup.parities(sets).view(np.int64).tolist()))]
+    side = lambda x: spark.createDataFrame(rows, f"{x} int, {x}_n long, {x}_bits array<long>")
+    passed = {(r.a, r.b) for r in side("a").crossJoin(side("b")).where(neardup.may_link(80)).select("a", "b").collect()}
+    similar = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets)
+               if 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))}
+    assert similar <= passed
+    assert len(passed - similar) < len(similar)
