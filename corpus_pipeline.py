@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go."""
     cut = repeats.remove_repeats(docs)
-    return cut.where((F.col("cut_lines") == 0) | (F.trim("text") != "")).select(
+    return cut.where((F.col("cut_lines") == 0) | F.col("text").rlike(r"\S")).select(
         *[F.length("text").cast(dict(docs.dtypes)[c]).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 

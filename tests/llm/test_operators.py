@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from coinlake.llm import language, leaks, licenses, nearest, neardup, packing, repeats, shards, tokens, toxicity
 from coinlake.llm.components import components
 
@@ -129,6 +130,12 @@ def test_passages_go_from_the_later_document(spark):
                      None: (shared, 0), 6: (rows[6][1], 0)}
 
 
+def test_copies_with_blank_lines_leave_no_document(spark):
+    text = "\n\n".join(prose(k, 60) for k in (20, 21, 22))
+    df = spark.createDataFrame([(1, text), (2, text), (3, " \n\n")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_repeated_passages(spark, df, "").collect()} == {1, 3}
+
+
 def test_questions_are_found_with_other_values(spark):
     ask = "If {0} walks {1} km in {2} hours and then {0} rests, how many km does {0} walk each day of the week"
     items = spark.createDataFrame([(1, "Question. " + ask.format("Anna", 12, 3)), (2, None), (3, "too short")],
