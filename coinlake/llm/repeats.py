@@ -1,183 +1,185 @@
 """Removal of passages that a later document repeats from an earlier one.
 
-Documents that share a run of lines of enough words are found by hashes of such
-runs. Each later document is then aligned with the first document that has the
-run, by patience diff over their lines, and the common blocks are cut from the
-later one.
+A passage is a run of enough words, wherever it starts and ends and however its
+lines are broken. Every such run belongs to the first document that has it, and
+is cut from later ones, word by word.
+
+To compare few rows, neighbouring runs are put together in segments. The runs of
+a segment have the same anchor: the least hash among the shorter runs inside
+them, which depends on nothing else, so that equal runs have equal anchors.
+Anchors of one document only are left out. Equal segments are compared as a
+whole, and single runs only between different segments with the same anchor.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.llm.bitfilter import mark, passes
 from coinlake.llm.storage import written
-from coinlake.llm.wordbytes import utf8
+from coinlake.llm.wordbytes import NONSPACE, blocks, hashes, join, mix, spans, utf8
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each position on, from the hashes of the words."""
+    total, done, part, width = words[:0], 0, words, 1
+    while width <= n:  # runs of 1, 2, 4 ... words, put together by the binary digits of n
+        if n & width:
+            rest = part[done:]
+            total = mix(total[:len(rest)] * _FACTOR + rest) if done else rest
+            done += width
+        part, width = mix(part[:-width] * _FACTOR + part[width:]), 2 * width
+    return total
+
+
+def least(values: np.ndarray, n: int) -> np.ndarray:
+    """The least of the ``n`` values from each position on."""
+    width = 1
+    while 2 * width <= n:
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return np.minimum(values[:len(values) - (n - width)], values[n - width:]) if len(values) > n - width else values[:0]
+
+
+def text_segments(texts: list[bytes], min_words: int) -> tuple[np.ndarray, ...]:
+    """Every run of ``min_words`` words as its hash and segment number; every segment as its hash, anchor and text."""
+    data, firsts = join(texts)
+    starts, ends = spans(data, NONSPACE)
+    words = hashes(data, starts, ends)
+    owner = np.searchsorted(firsts, starts, side="right") - 1
+    runs, part = run_hashes(words, min_words), (min_words + 1) // 2
+    at = np.flatnonzero(owner[:len(runs)] == owner[len(owner) - len(runs):])
+    anchors = least(run_hashes(words, part), min_words - part + 1)[at]
+    runs, owner = runs[at], owner[at]
+    opens = np.ones(len(runs), bool)
+    opens[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
+    heads, segment = np.flatnonzero(opens), np.cumsum(opens) - 1
+    placed = mix(runs + (np.arange(len(runs)) - heads[segment]).astype(np.uint64) * _FACTOR)
+    sums = np.add.reduceat(placed, heads) if len(heads) else placed
+    return runs, segment, mix(sums + _FACTOR), anchors[heads], owner[heads]
+
+
+def cut_runs(text: bytes, repeated: np.ndarray, min_words: int) -> tuple[bytes, int]:
+    """The text without the runs and segments of these hashes, and how many lines lost words.
+
+    Lines that lose all their words go. A text that has no words left becomes empty.
+    """
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = spans(data, NONSPACE)
+    runs, segment, segments, _, _ = text_segments([text], min_words)
+    found = np.flatnonzero(np.isin(runs, repeated) | np.isin(segments, repeated)[segment])
+    edges = np.zeros(len(starts) + 1, np.int64)
+    edges[found] += 1
+    edges[found + min_words] -= 1
+    kept = np.cumsum(edges[:-1]) == 0
+    breaks = np.flatnonzero(data == 10)
+    bounds = np.searchsorted(starts, np.concatenate([[0], breaks, [len(data)]])).tolist()
+    gone = np.append(0, np.cumsum(~kept)).tolist()
+    lines, n_cut = [], 0
+    for line, lo, hi in zip(text.split(b"\n"), bounds, bounds[1:]):
+        if gone[lo] == gone[hi]:
+            lines.append(line)
+            continue
+        n_cut += 1
+        change = np.flatnonzero(np.diff(np.concatenate([[False], kept[lo:hi], [False]]))) + lo
+        if len(change):
+            indent = line[:len(line) - len(line.lstrip())] if kept[lo] else b""
+            lines.append(indent + b" ".join(text[starts[a]:ends[b - 1]] for a, b in zip(change[::2], change[1::2])))
+    return (b"\n".join(lines) if kept.any() else b""), n_cut
 
 
-def _hash(data: bytes) -> int:
-    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+def _anchor_rows(min_words: int):
+    """The anchor of every segment, with the key of its document."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in blocks(utf8(batch.column("text"))):
+                *_, anchors, owner = text_segments(texts, min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)),
+                                                  batch.column("doc").take(pa.array(owner + done))], ["anchor", "doc"])
+                done += len(texts)
+    return rows
+
+
+def _segment_rows(min_words: int, bits: np.ndarray):
+    """Segments whose anchors are among ``bits``, with their different runs."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in blocks(utf8(batch.column("text"))):
+                runs, segment, segments, anchors, owner = text_segments(texts, min_words)
+                some = passes(bits, anchors)
+                inside = np.flatnonzero(np.isin(np.arange(len(segments)), some)[segment])
+                _, once = np.unique(mix(runs[inside] + mix(segment[inside].astype(np.uint64))), return_index=True)
+                inside = inside[np.sort(once)]
+                ends = np.cumsum(np.bincount(segment[inside], minlength=len(segments))[some])
+                ids = pa.array(owner[some] + done)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(ids), batch.column("copy").take(ids),
+                     pa.array(anchors[some].view(np.int64)), pa.array(segments[some].view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
+                                              pa.array(runs[inside].view(np.int64)))],
+                    ["doc_id", "copy", "anchor", "segment", "runs"])
+                done += len(texts)
+    return rows
 
 
-def line_runs(text: bytes, min_words: int) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Hash, word count and line number of each line with words, and hashes of runs.
+def _later(rows: DataFrame, key: str) -> DataFrame:
+    """Rows (doc, key) whose key an earlier document has too."""
+    firsts = (rows.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .where("first != last").select(key, "first"))
+    return rows.join(firsts, key).where("doc != first").select("doc", key)
 
-    A run starts at a line and ends with the first line that brings it to
-    ``min_words``. Any block of that many words shared by two texts holds the
-    same run in both.
-    """
-    hashes, words, numbers = [], [], []
-    for number, line in enumerate(text.split(b"\n")):
-        if n := len(line.split()):
-            hashes.append(_hash(line.strip()))
-            words.append(n)
-            numbers.append(number)
-    runs, end, total = [], 0, 0
-    for start in range(len(words)):
-        while end < len(words) and total < min_words:
-            total += words[end]
-            end += 1
-        if total < min_words:
-            break
-        runs.append(hashes[start] if end == start + 1
-                    else _hash(np.array(hashes[start:end], np.int64).tobytes()))
-        total -= words[start]
-    return hashes, words, numbers, runs
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``pairs``, sorted by the first number, that rises in the second."""
-    tails, at, before = [], [], [-1] * len(pairs)
-    for k, (_, j) in enumerate(pairs):
-        n = bisect_left(tails, j)
-        tails[n:n + 1], at[n:n + 1] = [j], [k]
-        before[k] = at[n - 1] if n else -1
-    out, k = [], at[-1] if at else -1
-    while k >= 0:
-        out.append(pairs[k])
-        k = before[k]
-    return out[::-1]
-
-
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of positions of equal lines, rising in both.
-
-    Lines found once on either side fix the alignment; it grows from them to
-    equal neighbours and goes on between them. Where no shared line is found
-    only once, the first copies of the rarest one take that part.
-    """
-    out, open_parts = [], [(0, len(a), 0, len(b))]
-    while open_parts:
-        a0, a1, b0, b1 = open_parts.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            out.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            out.append((a1, b1))
-        in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        shared = in_a.keys() & in_b.keys()
-        if not shared:
-            continue
-        rarest = min(in_a[x] * in_b[x] for x in shared)
-        first_a, first_b = ({x: k for k, x in reversed(list(enumerate(s[lo:hi], lo))) if x in shared
-                             and in_a[x] * in_b[x] == rarest} for s, lo, hi in ((a, a0, a1), (b, b0, b1)))
-        pairs = sorted((k, first_b[x]) for x, k in first_a.items())
-        fixed = _longest_rising(pairs if rarest == 1 else pairs[:1])
-        for (i, j), (next_i, next_j) in zip([(a0 - 1, b0 - 1), *fixed], [*fixed, (a1, b1)]):
-            open_parts.append((i + 1, next_i, j + 1, next_j))
-        out += fixed
-    return sorted(out)
-
-
-def repeated_lines(later: list[int], words: list[int], earlier: list[int], min_words: int) -> list[int]:
-    """Positions in ``later`` of all blocks of at least ``min_words`` that ``earlier`` has too.
-
-    After one alignment the rest is aligned again, so that blocks in another
-    order, or repeated within the later text, are found as well.
-    """
-    left, out = list(range(len(later))), []
-    while left:
-        cut, block = [], []
-        for i, j in [*align([later[k] for k in left], earlier), (-1, -1)]:
-            if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-                if sum(words[left[x]] for x, _ in block) >= min_words:
-                    cut += [left[x] for x, _ in block]
-                block = []
-            block.append((i, j))
-        if not cut:
-            return sorted(out)
-        out += cut
-        gone = set(cut)
-        left = [k for k in left if k not in gone]
-    return sorted(out)
-
-
-_LINES = "doc_id long, copy long, hashes array<long>, words array<int>, numbers array<int>, runs array<long>"
+
+def _cutter(min_words: int):
+    """A column function of a text and hashes of repeated runs: what ``cut_runs`` returns."""
+    @F.arrow_udf("struct<text:string,cut_lines:int>")
+    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        found = [cut_runs(t, np.array(x.as_py(), np.int64).view(np.uint64), min_words) if x.is_valid else (None, 0)
+                 for t, x in zip(utf8(texts), repeated)]
+        return pa.StructArray.from_arrays(
+            [pa.array([t for t, _ in found], pa.binary()).cast(pa.string()), pa.array([n for _, n in found], pa.int32())],
+            ["text", "cut_lines"])
+
+    return cut
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut from every text the blocks of lines that an earlier document has.
+    """Cut from every text the passages that an earlier document has.
 
     ``docs`` has an integer doc_id and text; all columns are returned, the text
-    without the cut lines, plus ``cut_lines``, how many went. A block counts from
-    ``min_words`` words on, over one or more lines. Earlier means a smaller
-    doc_id; rows that share an id but not the text come in order of the text's
-    hash, and equal rows stay equal. Rows with a null doc_id or text, and texts
-    of fewer words, stay as they are. A text that is repeated whole becomes empty.
-    An empty table gives no rows.
-
-    Each run of lines points to one document, its first, so a passage in n
-    documents makes n - 1 pairs.
+    without the passages, plus ``cut_lines``, how many lines lost words. A passage
+    is a run of at least ``min_words`` words between white space. Earlier means a
+    smaller doc_id; rows that share an id but not the text come in order of the
+    text's hash, and equal rows stay equal. Rows with a null doc_id or text, and
+    texts of fewer words, stay as they are. A text that is repeated whole becomes
+    empty. An empty table gives no rows.
     """
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = [line_runs(t, min_words) for t in utf8(part.column("text"))]
-                some = [k for k, x in enumerate(found) if x[3]]
-                types = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(some, pa.int64())),
-                     part.column("copy").take(pa.array(some, pa.int64())),
-                     *(pa.array([found[k][n] for k in some], pa.list_(t)) for n, t in enumerate(types))],
-                    ["doc_id", "copy", "hashes", "words", "numbers", "runs"])
-
     copy = F.xxhash64("text")
     keyed = docs.select(F.col("doc_id").cast("long"), copy.alias("copy"), "text").where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
-    texts = written(keyed.mapInArrow(lines, _LINES), "text-lines")
-    runs = texts.select(F.struct("doc_id", "copy").alias("doc"), F.explode("runs").alias("run"))
-    firsts = (runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first != last").select("run", "first"))
-    pairs = runs.join(firsts, "run").where("doc != first").select("doc", "first").distinct()
-    side = texts.select(F.struct("doc_id", "copy").alias("doc"), "hashes", "words", "numbers").dropDuplicates(["doc"])
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            cut = []
-            for later, words, numbers, earlier in zip(frame["hashes"], frame["words"], frame["numbers"],
-                                                      frame["first_hashes"]):
-                found = repeated_lines(later.tolist(), words.tolist(), earlier.tolist(), min_words)
-                cut.append([int(numbers[k]) for k in found])
-            yield frame[["doc_id", "copy"]].assign(cut=cut)
-
-    aligned = (pairs.join(side, "doc").join(side.select(F.col("doc").alias("first"),
-                                                        F.col("hashes").alias("first_hashes")), "first")
-               .select("doc.doc_id", "doc.copy", "hashes", "words", "numbers", "first_hashes")
-               .mapInPandas(compare, "doc_id long, copy long, cut array<int>"))
-    cuts = (aligned.where(F.size("cut") > 0).groupBy("doc_id", "copy")
-            .agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut")))
-    cuts = written(cuts, "repeated-lines")
+    anchors = keyed.select(F.xxhash64("doc_id", "copy").alias("doc"), "text").mapInArrow(
+        _anchor_rows(min_words), "anchor long, doc long")
+    shared = anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b")
+    segments = written(keyed.mapInArrow(_segment_rows(min_words, mark(shared.select("anchor"))),
+                                        "doc_id long, copy long, anchor long, segment long, runs array<long>"),
+                       "text-segments").withColumn("doc", F.struct("doc_id", "copy"))
+    whole = _later(segments.select("doc", "segment"), "segment")
+    # Documents with equal segments have equal runs, so the first of them stands for all.
+    several = mark(segments.groupBy("anchor").agg(F.min("segment").alias("a"), F.max("segment").alias("b"))
+                   .where("a != b").select("anchor"))
+    mixed = segments.where(F.arrow_udf(lambda keys: _among(several, keys), "boolean")("anchor"))
+    firsts = mixed.groupBy("segment").agg(F.min("doc").alias("doc"))
+    runs = written(mixed.join(firsts, ["segment", "doc"]).select("doc", F.explode("runs").alias("run")), "mixed-runs")
+    cuts = (whole.withColumnRenamed("segment", "run").unionByName(_later(runs, "run"))
+            .groupBy("doc").agg(F.collect_set("run").alias("cut")).select("doc.*", "cut"))
+    cuts = written(cuts, "repeated-runs")
     # Only documents that may have cuts are dealt out for the join; the others stay where they are.
     bits = mark(cuts.select(F.xxhash64("doc_id", "copy").alias("key")))
     maybe = F.arrow_udf(lambda keys: _among(bits, keys), "boolean")(F.xxhash64(F.col("doc_id").cast("long"), copy))
@@ -185,11 +187,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     rest = docs.where(~maybe).select(*plain, F.lit(0).alias("cut_lines"))
     d, c = docs.where(maybe).alias("d"), cuts.hint("merge").alias("c")
     joined = d.join(c, (F.col("d.doc_id") == F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.copy")), "left")
-    left = F.expr(r"array_join(filter(split(d.text, '\n'), (x, i) -> NOT array_contains(c.cut, i)), '\n')")
-    text = F.when(F.col("c.cut").isNull(), F.col("d.text")).otherwise(left)
-    return rest.unionByName(joined.select(
-        *[text.alias("text") if name == "text" else F.col(f"d.`{name}`") for name in plain],
-        F.when(F.col("c.cut").isNull(), 0).otherwise(F.size("c.cut")).alias("cut_lines")))
+    found = joined.select(F.struct("d.*").alias("d"), _cutter(min_words)("d.text", "c.cut").alias("found"))
+    return rest.unionByName(found.select(
+        *[(F.coalesce("found.text", "d.text") if name == "text" else F.col(f"d.`{name}`")).alias(name) for name in plain],
+        "found.cut_lines"))
 
 
 def _among(bits: np.ndarray, keys: pa.Array) -> pa.Array:

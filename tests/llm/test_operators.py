@@ -130,6 +130,33 @@ def test_passages_go_from_the_later_document(spark):
                      None: (shared, 0), 6: (rows[6][1], 0)}
 
 
+def test_passages_are_cut_word_by_word(spark):
+    part = lambda k, n=30: prose(30 + k, n)
+    rows = [(1, f"a {part(0)} {part(1)} b\n{part(2)}"), (2, f"  mine {part(0)}\n{part(1)} too\n\nend"),
+            (3, f"{part(1)} b {part(2, 19)}"), (4, f"{part(1, 29)} c {part(2, 20)}"), (5, "la " * 70), (6, "so " + "la " * 200),
+            (7, f"{part(0)} {part(1)} x {part(0)} {part(1)}\n\n\n{part(0)} {part(1)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.cut_lines) for r in repeats.remove_repeats(df).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("  mine\ntoo\n\nend", 2), 3: ("", 1), 4: (rows[3][1], 0),
+                     5: (rows[4][1], 0), 6: ("so", 1), 7: ("x\n\n", 2)}
+
+
+def test_passages_equal_brute_force(spark):
+    rnd = random.Random(6)
+    parts = [prose(50 + k, n) for k, n in enumerate([3, 8, 8, 20, 25, 30, 45, 60, 90])]
+    texts = ["".join(rnd.choice(parts) + rnd.choice(" \n") for _ in range(rnd.randrange(1, 9))) for _ in range(60)]
+    seen, want = set(), []
+    for text in texts:
+        words = text.split()
+        runs = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        gone = {k for i, r in enumerate(runs) if r in seen for k in range(i, i + 50)}
+        want.append([w for k, w in enumerate(words) if k not in gone])
+        seen.update(runs)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.text.split() for r in repeats.remove_repeats(df).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def test_copies_with_blank_lines_leave_no_document(spark):
     text = "\n\n".join(prose(k, 60) for k in (20, 21, 22))
     df = spark.createDataFrame([(1, text), (2, text), (3, " \n\n")], "doc_id long, text string")
