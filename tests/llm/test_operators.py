@@ -157,6 +157,12 @@ def test_passages_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == want
 
 
+def test_passages_are_cut_beside_short_shared_lines(spark):
+    header, passage = "All rights reserved", prose(70, 60)
+    df = spark.createDataFrame([(1, f"{header}\n{passage}"), (2, f"{passage}\n{header}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeats.remove_repeats(df).collect()}[2] == header
+
+
 def test_copies_with_blank_lines_leave_no_document(spark):
     text = "\n\n".join(prose(k, 60) for k in (20, 21, 22))
     df = spark.createDataFrame([(1, text), (2, text), (3, " \n\n")], "doc_id long, text string")
