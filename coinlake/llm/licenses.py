@@ -1,7 +1,7 @@
 """Licence notices in texts, by ordered signature rules.
 
 Every licence is searched in every form of notice, which makes some hundreds of
-expressions. A rule runs only on texts that hold its keyword. Of two findings
+expressions. A rule runs only on texts that hold one of its keywords. Of two findings
 where one lies inside the other, the rule that comes first in order wins.
 """
 
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.wordbytes import ALNUM, blocks, group_counts, join, spans, utf8
 
-# Label, keyword, expression for the name in lower case. More exact names come first.
+# Label, keywords, expression for the name in lower case. Every match holds one of the keywords. More exact names
+# come first.
 LICENSES = (
-    ("agpl-3", "affero", r"(?:gnu )?affero general public licen[sc]e,?(?: v(?:ersion )?3(?:\.0)?)?|agpl-?v?3(?:\.0)?"),
+    ("agpl-3", "affero agpl", r"(?:gnu )?affero general public licen[sc]e,?(?: v(?:ersion )?3(?:\.0)?)?|agpl-?v?3(?:\.0)?"),
     ("lgpl-2.1", "2.1", r"(?:gnu )?(?:lesser|library) general public licen[sc]e,? v(?:ersion )?2\.1|lgpl-?v?2\.1"),
     ("lgpl-3", "3", r"(?:gnu )?lesser general public licen[sc]e,? v(?:ersion )?3(?:\.0)?|lgpl-?v?3(?:\.0)?"),
     ("gpl-3", "3", r"(?:gnu )?general public licen[sc]e,? v(?:ersion )?3(?:\.0)?|(?:gnu )?gpl ?-?v?3(?:\.0)?"),
@@ -37,39 +38,39 @@ LICENSES = (
     ("mpl-1.1", "1.1", r"mozilla public licen[sc]e,? v(?:ersion )?1\.1|mpl[- ]?1\.1"),
     ("epl-2", "2", r"eclipse public licen[sc]e,? (?:- )?v(?:ersion )?2\.0|epl-2\.0"),
     ("epl-1", "1", r"eclipse public licen[sc]e,? (?:- )?v(?:ersion )?1\.0|epl-1\.0"),
-    ("cddl-1", "1", r"common development and distribution licen[sc]e(?:,? v(?:ersion )?1\.0)?|cddl-1\.0"),
+    ("cddl-1", "development cddl", r"common development and distribution licen[sc]e(?:,? v(?:ersion )?1\.0)?|cddl-1\.0"),
     ("eupl-1.2", "1.2", r"european union public licen[sc]e,? v(?:ersion )?\.? ?1\.2|eupl-1\.2"),
     ("artistic-2", "artistic", r"artistic licen[sc]e,? (?:v(?:ersion )?)?2(?:\.0)?|artistic-2\.0"),
     ("artistic-1", "artistic", r"artistic licen[sc]e,? (?:v(?:ersion )?)?1(?:\.0)?|artistic-1\.0"),
-    ("boost-1", "1.0", r"boost software licen[sc]e(?:,? v(?:ersion )?1\.0)?|bsl-1\.0"),
+    ("boost-1", "boost bsl", r"boost software licen[sc]e(?:,? v(?:ersion )?1\.0)?|bsl-1\.0"),
     ("zlib", "zlib", r"zlib(?:/libpng)?(?: licen[sc]e)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("postgresql", "postgresql", r"postgresql(?: licen[sc]e)?"),
-    ("python-2", "python", r"python software foundation licen[sc]e(?:,? v(?:ersion )?2)?|psf-2\.0|python-2\.0"),
+    ("python-2", "python psf", r"python software foundation licen[sc]e(?:,? v(?:ersion )?2)?|psf-2\.0|python-2\.0"),
     ("openssl", "openssl", r"openssl(?: licen[sc]e)?"),
-    ("ofl-1.1", "1.1", r"sil open font licen[sc]e(?:,? v(?:ersion )?1\.1)?|ofl-1\.1"),
-    ("odbl-1", "od", r"open (?:data commons open )?database licen[sc]e(?: v?1\.0)?|odbl(?:-1\.0)?"),
-    ("cc0-1", "0", r"cc0(?:[- ]1\.0)?(?: universal)?|creative commons zero(?: v?1\.0)?(?: universal)?"),
+    ("ofl-1.1", "font ofl", r"sil open font licen[sc]e(?:,? v(?:ersion )?1\.1)?|ofl-1\.1"),
+    ("odbl-1", "database odbl", r"open (?:data commons open )?database licen[sc]e(?: v?1\.0)?|odbl(?:-1\.0)?"),
+    ("cc0-1", "cc0 zero", r"cc0(?:[- ]1\.0)?(?: universal)?|creative commons zero(?: v?1\.0)?(?: universal)?"),
     ("cc-by-nc-nd", "n", r"cc[- ]by-nc-nd(?:[- ][1-4]\.0)?|creative commons attribution[- ]noncommercial[- ]noderiv(?:ative)?s"),
     ("cc-by-nc-sa", "n", r"cc[- ]by-nc-sa(?:[- ][1-4]\.0)?|creative commons attribution[- ]noncommercial[- ]share-?alike"),
     ("cc-by-nc", "n", r"cc[- ]by-nc(?:[- ][1-4]\.0)?|creative commons attribution[- ]noncommercial"),
     ("cc-by-nd", "n", r"cc[- ]by-nd(?:[- ][1-4]\.0)?|creative commons attribution[- ]noderiv(?:ative)?s"),
-    ("cc-by-sa", "sa", r"cc[- ]by-sa(?:[- ][1-4]\.0)?|creative commons attribution[- ]share-?alike"),
+    ("cc-by-sa", "sa share", r"cc[- ]by-sa(?:[- ][1-4]\.0)?|creative commons attribution[- ]share-?alike"),
     ("cc-by", "c", r"cc[- ]by(?:[- ][1-4]\.0)?|creative commons attribution(?: [1-4]\.0)?"),
     ("proprietary", "propriet", r"(?:a |our )?proprietary(?: licen[sc]e)?"),
 )
 
-# Name of the form, keyword, expression around a licence name, confidence. Earlier forms win.
+# Name of the form, keywords as above, expression around a licence name, confidence. Earlier forms win.
 FORMS = (
-    ("identifier", b"spdx", r"spdx-licen[sc]e-identifier:\s*(?:{name})", 1.0),
-    ("grant", b"under", r"(?:licen[sc]ed|released|distributed|available|published|provided|covered) under "
-                        r"(?:the )?(?:terms of )?(?:the )?(?:{name})", 0.95),
-    ("terms", b"terms", r"(?:subject to|under) the terms (?:and conditions )?of the (?:{name})", 0.9),
-    ("field", b"licen", r"licen[sc]es?\s*[:=]\s*[\"']?(?:the )?(?:{name})", 0.85),
-    ("see", b"see", r"see (?:the )?(?:{name}) for (?:more )?details", 0.8),
-    ("notice", b"licen", r"(?:this|the) (?:work|software|file|text|document|program|code|data) is "
-                         r"(?:under|covered by) (?:the )?(?:{name})", 0.8),
+    ("identifier", "spdx", r"spdx-licen[sc]e-identifier:\s*(?:{name})", 1.0),
+    ("grant", "under", r"(?:licen[sc]ed|released|distributed|available|published|provided|covered) under "
+                       r"(?:the )?(?:terms of )?(?:the )?(?:{name})", 0.95),
+    ("terms", "terms", r"(?:subject to|under) the terms (?:and conditions )?of the (?:{name})", 0.9),
+    ("field", "licen", r"licen[sc]es?\s*[:=]\s*[\"']?(?:the )?(?:{name})", 0.85),
+    ("see", "see", r"see (?:the )?(?:{name}) for (?:more )?details", 0.8),
+    ("notice", "under covered", r"(?:this|the) (?:work|software|file|text|document|program|code|data) is "
+                                r"(?:under|covered by) (?:the )?(?:{name})", 0.8),
 )
 
 # Phrases whose words must follow each other, whatever stands between them, and their labels.
@@ -81,16 +82,15 @@ PHRASES = (
 
 _WORD = rb"[0-9a-z\x80-\xff]"
 _GAP = rb"[^0-9a-z\x80-\xff]+"
-_GATES = (b"licen", b"spdx", b"under", b"cc")
 
 
 @lru_cache(maxsize=1)
 def _rules() -> tuple[list, list]:
     """Compiled signature rules in order of priority, and compiled phrases."""
-    rules = [(label, form, key, keyword.encode(), confidence,
+    rules = [(label, form, keywords.encode().split(), confidence,
               re.compile((rb"(?<!" + _WORD + rb")" + around.replace("{name}", name).replace(" ", r"\s").encode()
                           + rb"(?!" + _WORD + rb")")))
-             for form, key, around, confidence in FORMS for label, keyword, name in LICENSES]
+             for form, key, around, confidence in FORMS for label, keywords, name in LICENSES]
     phrases = [(label, phrase.split()[-1].encode(), re.compile(
         rb"(?<!" + _WORD + rb")" + _GAP.join(w.encode() for w in phrase.split()) + rb"(?!" + _WORD + rb")"))
         for phrase, label in PHRASES]
@@ -99,13 +99,12 @@ def _rules() -> tuple[list, list]:
 
 def scan(text: bytes) -> tuple[list[tuple[int, str]], list[dict]]:
     """Places of phrases (position, label), and findings of the rules, in lower-case UTF-8."""
-    if not any(g in text for g in _GATES):
-        return [], []
     rules, phrases = _rules()
     places = [(m.start(), label) for label, keyword, rule in phrases if keyword in text for m in rule.finditer(text)]
     kept: list[dict] = []
-    for label, form, key, keyword, confidence, rule in rules:
-        if key not in text or keyword not in text:
+    forms = {form for form, key, _, _ in FORMS if any(k.encode() in text for k in key.split())}
+    for label, form, keywords, confidence, rule in rules if forms else ():
+        if form not in forms or not any(k in text for k in keywords):
             continue
         for m in rule.finditer(text):
             if not any(k["start"] <= m.start() and m.end() <= k["end"] for k in kept):

@@ -191,6 +191,23 @@ def test_license_notices(spark):
     assert [p.label for p in found[4].places] == ["cc-by-nc"] == [n.label for n in found[4].notices]
 
 
+def test_license_keywords_lose_no_match():
+    names = {"AGPL-3.0": "agpl-3", "PSF-2.0": "python-2", "Boost Software License": "boost-1", "BSL-1.0": "boost-1",
+             "Creative Commons Zero": "cc0-1", "Creative Commons Attribution-ShareAlike": "cc-by-sa", "GPL-3": "gpl-3",
+             "Common Development and Distribution License": "cddl-1", "SIL Open Font License": "ofl-1.1",
+             "Open Database License": "odbl-1", "MIT": "mit", "CC BY-SA": "cc-by-sa", "Apache-2.0": "apache-2"}
+    forms = ("SPDX-License-Identifier: {}", "released under the {}", "subject to the terms of the {}", "License: {}",
+             "see the {} for details", "this file is covered by the {}")
+    every = licenses._rules()[0]
+    for name, label in names.items():
+        for form in forms:
+            text = form.format(name).lower().encode()
+            found = licenses.scan(text)[1]
+            assert label in {n["label"] for n in found}, text
+            first = next(rule[0] for rule in every if rule[-1].search(text))
+            assert first in {n["label"] for n in found}, text
+
+
 def test_language_on_texts_not_seen():
     rnd = random.Random(1)
     make = lambda kinds: " ".join(rnd.choice(kinds) + rnd.choice(kinds) for _ in range(40))
