@@ -4,6 +4,7 @@ Texts become templates: numbers, names and units are replaced by placeholders.
 Windows of template words are joined by hash with those of the benchmark. A run
 of matching windows counts if its placeholders can be filled consistently: the
 same value in the question always stands for the same value in the document.
+Windows of the words themselves find what was copied as it is.
 """
 
 from __future__ import annotations
@@ -31,16 +32,22 @@ _UNIT_HASHES = np.sort(np.concatenate([
     hashes(d := np.frombuffer(u.encode(), np.uint8), np.array([0]), np.array([len(d)])) for u in UNITS]))
 
 
-def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of all texts: its template hash, its own hash, and the text it is from.
+def templates(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Per word of all texts: its hash in each of three templates, its own hash, and the text it is from.
 
-    A word that starts with a digit is a number. A word that starts with a
+    A word that starts with a digit is a number, with its decimals and thousands. A word that starts with a
     capital is a name unless a sentence starts with it: a text, a line, or what
     follows a full stop, question or exclamation mark or colon. A unit stands
-    behind a number. Any other word stays, in lower case.
+    behind a number. Any other word stays, in lower case. In the second template
+    a sentence may start with a name, so any capital makes one. The third keeps
+    every word.
     """
     data, firsts = join(texts)
     starts, ends = spans(data, ALNUM)
+    digit = (data >= 48) & (data <= 57)
+    goes_on = ((starts[1:] == ends[:-1] + 1) & np.isin(data[ends[:-1]], list(b".,")) & digit[starts[1:]]
+               & digit[starts[:-1]] & digit[ends[:-1] - 1])
+    starts, ends = starts[np.append(True, ~goes_on)[:len(starts)]], ends[np.append(~goes_on, True)[:len(ends)]]
     own = hashes(LOWER[data], starts, ends)
     owner = np.searchsorted(firsts, starts, side="right") - 1
     kind = own.copy()
@@ -55,27 +62,28 @@ def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     name = capital & (marks[starts] == marks[gap_start]) & (np.arange(len(starts)) > 0)
     unit = np.isin(own, _UNIT_HASHES) & np.append(False, number[:-1])[:len(own)]
     kind[number], kind[name], kind[unit] = _NUMBER, _NAME, _UNIT
-    return kind, own, owner
+    return [kind, np.where(capital, _NAME, kind), own], own, owner
 
 
-def template_windows(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
-    """Hash, text, word number in the text and first word of each window.
+def template_windows(texts: list[bytes], window: int) -> Iterator[tuple]:
+    """For each template: hash, text, word number in the text and first word of each window.
 
     Windows of which more than half are placeholders say too little and are left out.
     """
-    kind, own, owner = templates(texts)
-    n = max(0, len(kind) - window + 1)
-    total, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for k in range(window):
-        part = kind[k:k + n]
-        total = total * np.uint64(0x9E3779B97F4A7C15) + part
-        slots += part <= _UNIT
-    at = np.flatnonzero((owner[:n] == owner[window - 1:window - 1 + n]) & (2 * slots <= window))
+    kinds, own, owner = templates(texts)
+    n = max(0, len(own) - window + 1)
     first_word = np.searchsorted(owner, np.arange(len(texts)))
-    return mix(total[at]), owner[at], at - first_word[owner[at]], at, kind, own
+    for nth, kind in enumerate(kinds):
+        total, slots = np.full(n, nth, np.uint64), np.zeros(n, np.int64)
+        for k in range(window):
+            part = kind[k:k + n]
+            total = total * np.uint64(0x9E3779B97F4A7C15) + part
+            slots += part <= _UNIT
+        at = np.flatnonzero((owner[:n] == owner[window - 1:window - 1 + n]) & (2 * slots <= window))
+        yield mix(total[at]), owner[at], at - first_word[owner[at]], at, kind, own
 
 
-_WINDOWS = "hash long, at int, slots array<long>"
+_WINDOWS = "hash long, at int, slots array<long>, verbatim boolean"
 
 
 def _window_rows(window: int, id_col: str, bits: np.ndarray | None = None):
@@ -84,15 +92,16 @@ def _window_rows(window: int, id_col: str, bits: np.ndarray | None = None):
         for batch in batches:
             done = 0
             for texts in blocks(utf8(batch.column("text"))):
-                found, owner, word, at, kind, own = template_windows(texts, window)
-                if bits is not None:
-                    some = passes(bits, found)
-                    found, owner, word, at = found[some], owner[some], word[some], at[some]
-                values = [own[i:i + window][kind[i:i + window] <= _UNIT].view(np.int64) for i in at.tolist()]
-                ids = batch.column(id_col).take(pa.array(owner + done))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(found.view(np.int64)), pa.array(word.astype(np.int32)),
-                     pa.array(values, pa.list_(pa.int64()))], [id_col, "hash", "at", "slots"])
+                for found, owner, word, at, kind, own in template_windows(texts, window):
+                    if bits is not None:
+                        some = passes(bits, found)
+                        found, owner, word, at = found[some], owner[some], word[some], at[some]
+                    values = [own[i:i + window][kind[i:i + window] <= _UNIT].view(np.int64) for i in at.tolist()]
+                    ids = batch.column(id_col).take(pa.array(owner + done))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, pa.array(found.view(np.int64)), pa.array(word.astype(np.int32)),
+                         pa.array(values, pa.list_(pa.int64())), pa.array(np.full(len(at), kind is own))],
+                        [id_col, "hash", "at", "slots", "verbatim"])
                 done += len(texts)
     return rows
 
@@ -117,19 +126,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     seen = rows.mapInArrow(_window_rows(window, "doc_id", bits), f"doc_id {id_type(rows, 'doc_id')}, {_WINDOWS}")
     sizes = asked.groupBy("item_id").agg((F.max("at") + window).alias("item_words"))
-    met = (seen.withColumnsRenamed({"at": "doc_at", "slots": "doc_slots"}).join(asked, "hash")
+    met = (seen.withColumnsRenamed({"at": "doc_at", "slots": "doc_slots"}).drop("verbatim").join(asked, "hash")
            .withColumn("shift", F.col("doc_at") - F.col("at")))
-    runs = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.countDistinct("at").alias("windows"),
+    runs = met.groupBy("doc_id", "item_id", "shift", "verbatim").agg(
+        F.array_sort(F.collect_set("at")).alias("windows"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots")))).alias("filled"))
-    consistent = ((F.size("filled") == F.size(F.array_distinct("filled.slots")))
-                  & (F.size("filled") == F.size(F.array_distinct("filled.doc_slots"))))
+    consistent = F.size("filled") == F.size(F.array_distinct("filled.slots"))
     changed = F.size(F.filter("filled", lambda x: x["slots"] != x["doc_slots"]))
-    words = F.col("windows") + window - 1
+    # Words that the windows cover, also where one between them is left out.
+    words = F.expr(f"""aggregate(transform(slice(windows, 2, size(windows)), (x, i) -> least({window}, x - windows[i])),
+                              {window}, (sum, x) -> sum + x)""")
     return (runs.join(sizes, "item_id")
             .where(consistent & (words >= F.least(F.lit(min_words), F.col("item_words"))))
             .groupBy("doc_id", "item_id").agg(
-                F.max_by(F.struct(words.alias("words"), "item_words", changed.alias("changed")), "windows").alias("best"))
+                F.max_by(F.struct(words.alias("words"), "item_words", changed.alias("changed")), words).alias("best"))
             .select("doc_id", "item_id", "best.*"))
 
 

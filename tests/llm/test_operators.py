@@ -180,6 +180,15 @@ def test_questions_are_found_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.changed > 0) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_questions_are_found_with_other_names_first(spark):
+    story = "{} has {} apples in a big basket. {} eats {} of them and gives the rest to a friend"
+    items = spark.createDataFrame([(2, story.format("Anna", "1,200", "Anna", "3"))], "item_id long, text string")
+    rows = [(2, story.format("Boris", "950", "Boris", "4.5")), (3, story.format("Eve", 4, "Eve", 4)),
+            (4, story.format("Eve", 4, "Boris", 4))]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2, 2), (3, 2)}
+
+
 def test_license_notices(spark):
     rows = [(1, "Used UNDER the MIT-license. Apache License, Version 2.0"), (2, "SPDX-License-Identifier: GPL-3.0"),
             (3, None), (4, "Licensed under CC BY-NC 4.0."), (5, "permit cc by ncx")]
