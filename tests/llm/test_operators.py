@@ -189,6 +189,13 @@ def test_questions_are_found_with_other_names_first(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(2, 2), (3, 2)}
 
 
+def test_questions_of_numbers_are_found(spark):
+    sums = "What is 12 + 7 * 3 - 4 + 15 * 2 + 8 - 6?"
+    items = spark.createDataFrame([(1, sums)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {sums} yes")], "doc_id long, text string")
+    assert [(r.doc_id, r.words, r.changed) for r in leaks.find_leaks(docs, items).collect()] == [(1, 10, 0)]
+
+
 def test_license_notices(spark):
     rows = [(1, "Used UNDER the MIT-license. Apache License, Version 2.0"), (2, "SPDX-License-Identifier: GPL-3.0"),
             (3, None), (4, "Licensed under CC BY-NC 4.0."), (5, "permit cc by ncx")]
