@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlake.llm.storage import written
+from coinlake.operators.common import checked_broadcast
 
 # What a node is hashed with on the way up: the digests of its siblings before and after it.
 _PATH = "array<struct<before:binary,after:binary>>"
@@ -122,7 +123,7 @@ def manifest(rows: DataFrame, group: Column, order: list[str], fanout: int = 2)
     root, tops = build_tree(number_leaves(tops, ["name"]), fanout)
     groups = tops.join(root, "group").select(F.col("name").alias("group"), _hex(F.col("digest")).alias("subroot"),
                                              _hex(F.col("root")).alias("root"), F.col("path").alias("upper"))
-    return (below.join(groups, "group").withColumns({"leaf": _hex(F.col("digest")), "path": F.concat("path", "upper")})
+    return (below.join(checked_broadcast(groups), "group").withColumns({"leaf": _hex(F.col("digest")), "path": F.concat("path", "upper")})
             .drop("group", "n", "nth", "digest", "upper"))
 
 
