@@ -12,9 +12,11 @@ replacement has ended, and the next merge first completes one that was cut off.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,3 +94,44 @@ def upsert_by_partition(spark: SparkSession, updates: DataFrame, path: str,
         return existing.join(new.select(*keys), keys, "left_anti").unionByName(new)
 
     merge_partitions(spark, updates, path, schema, partition_col, replace)
+
+
+def running_schema(keys: T.StructType, values: T.StructType, partition_col: str) -> T.StructType:
+    """The stored form of a table kept by :func:`add_by_partition`."""
+    return T.StructType([*keys.fields, *values.fields, T.StructField("batch_id", T.LongType()),
+                         T.StructField("before", values), T.StructField(partition_col, T.IntegerType())])
+
+
+def add_by_partition(spark: SparkSession, changes: DataFrame, path: str, keys: T.StructType, values: T.StructType,
+                     partition_col: str, batch_id: int, add: dict[str, Callable[[Column, Column], Column]]) -> None:
+    """Add one batch's ``changes`` to the stored values of their keys.
+
+    ``changes`` has one row per key, null keys included. ``add`` says for each value
+    column how the stored value (null for a new key) and the change combine. Each row
+    keeps the values from before its last batch, so adding that batch again, after
+    a failure, gives the same table.
+    """
+    names, schema = keys.fieldNames(), running_schema(keys, values, partition_col)
+    row = F.struct(*values.fieldNames())
+    new = changes.select(*names, *values.fieldNames(), F.lit(batch_id).cast("long").alias("batch_id"),
+                         F.lit(None).cast(values).alias("before"), partition_col)
+
+    def merge(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+        if existing is None:
+            existing = new.limit(0)
+        old = existing.select(*names, F.struct(row.alias("now"), "batch_id", "before", partition_col).alias("old"))
+        change = new.select(*[F.col(k).alias(f"new_{k}") for k in names],
+                            F.struct(row.alias("now"), "batch_id", partition_col).alias("new"))
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in names])
+        both = old.join(change, same_key, "full").withColumn(
+            "base", F.when(F.col("old.batch_id") == batch_id, F.col("old.before")).otherwise(F.col("old.now")))
+        changed = F.col("new").isNotNull()
+        return both.select(
+            *[F.when(changed, F.col(f"new_{k}")).otherwise(F.col(k)).alias(k) for k in names],
+            *[F.when(changed, add[v](F.col(f"base.{v}"), F.col(f"new.now.{v}"))).otherwise(F.col(f"old.now.{v}")).alias(v)
+              for v in values.fieldNames()],
+            F.when(changed, F.col("new.batch_id")).otherwise(F.col("old.batch_id")).alias("batch_id"),
+            F.when(changed, F.col("base")).otherwise(F.col("old.before")).alias("before"),
+            F.coalesce(f"new.{partition_col}", f"old.{partition_col}").alias(partition_col))
+
+    merge_partitions(spark, new, path, schema, partition_col, merge)

@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from coinlake.functions.dates import date_id_of, instant_as_ntz, ntz_as_instant
 from coinlake.functions.numeric import DEFAULT_FACTOR, scale_truncate, scaled_fits_int
-from coinlake.functions.text import normalize_exchange, normalize_symbol
 from coinlake.operators import logs as lg
-from coinlake.operators import ticks as tk
 from coinlake.operators import users as us
 from coinlake.plans.users import merge_users
 from coinlake.sources.text import number_lines
-from coinlake.sources.tables import LOG_LINES, MEASURES, RATE_TICKS, USER_RECORDS
-from coinlake.streaming.sinks import file_stream, start, upsert_by_partition, write_batch
+from coinlake.sources.tables import LOG_LINES, MEASURES, USER_RECORDS
+from coinlake.streaming.sinks import file_stream, start, write_batch
 
 ERROR_LINE_SCHEMA = T.StructType([LOG_LINES["file_name"], LOG_LINES["line_no"],
                                   T.StructField("line", T.StringType())])
@@ -36,19 +33,6 @@ LOAD_QUARANTINE_SCHEMA = T.StructType([
     T.StructField("original_id", T.LongType()),
     T.StructField("original_rows_count", T.IntegerType()),
     T.StructField("reason", T.StringType())])
-TICK_QUARANTINE_SCHEMA = T.StructType([
-    RATE_TICKS["tick_id"], RATE_TICKS["coin_id"], RATE_TICKS["price_usd"],
-    T.StructField("reason", T.StringType())])
-# Keyed sinks are partitioned by month (yyyymm): a batch rewrites only the
-# months it revises, and a month of closes or hourly counts stays small.
-DAILY_CLOSE_SCHEMA = T.StructType([
-    T.StructField("coin_id", T.LongType()), T.StructField("date_id", T.IntegerType()),
-    T.StructField("price_usd", T.DecimalType(18, 2)), T.StructField("n_ticks", T.LongType()),
-    T.StructField("month", T.IntegerType())])
-HOURLY_COUNT_SCHEMA = T.StructType([
-    T.StructField("exchange", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()), T.StructField("n_ticks", T.LongType()),
-    T.StructField("month", T.IntegerType())])
 
 
 def error_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -107,122 +91,6 @@ def incremental_transform_stream(spark: SparkSession, source: str, target: str,
     return start(writer, trigger)
 
 
-def _tick_events(spark: SparkSession, source: str, max_files_per_trigger: int | None,
-                 lateness: str | None) -> DataFrame:
-    """Arriving ticks with their quote time as event time (``_event``).
-
-    With a ``lateness`` bound the event time carries a watermark: state older
-    than the bound is dropped, and so are ticks arriving later than it. With
-    ``lateness=None`` nothing is dropped, whatever the arrival order, and
-    state is kept for good.
-    """
-    ticks = file_stream(spark, RATE_TICKS, source, max_files_per_trigger)
-    events = ticks.withColumn("_event", ntz_as_instant("quoted_at"))
-    return events.withWatermark("_event", lateness) if lateness else events
-
-
-def _deduplicated_ticks(spark: SparkSession, source: str, max_files_per_trigger: int | None,
-                        lateness: str | None) -> DataFrame:
-    """Arriving ticks with repeated tick_ids dropped (copies share their quote time)."""
-    events = _tick_events(spark, source, max_files_per_trigger, lateness)
-    keys = ["tick_id", "_event"] if lateness else ["tick_id"]
-    return events.dropDuplicates(keys)
-
-
-def tick_ingest_stream(spark: SparkSession, source: str, coins: DataFrame, target: str,
-                       quarantine: str, checkpoint: str, trigger: str | None = None,
-                       max_files_per_trigger: int | None = None,
-                       lateness: str | None = None) -> StreamingQuery:
-    """Validate arriving ticks against the coin dimension, drop repeated tick_ids,
-    append clean ticks (exchange and symbol normalised) and quarantine the rest.
-
-    The tick_id state is kept for ``lateness`` of quote time (see
-    :func:`_tick_events`; None keeps it for good and accepts any order).
-    """
-    checked = tk.validate_ticks(
-        _deduplicated_ticks(spark, source, max_files_per_trigger, lateness), coins)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("_reason").isNull()).select(
-            "tick_id", "coin_id", normalize_symbol("symbol").alias("symbol"),
-            normalize_exchange("exchange").alias("exchange"), "quoted_at", "price_usd",
-            "volume_usd", "ingested_at"), target, batch_id)
-        write_batch(batch.where(F.col("_reason").isNotNull()).select(
-            "tick_id", "coin_id", "price_usd", F.col("_reason").alias("reason")),
-            quarantine, batch_id)
-
-    writer = checked.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    return start(writer, trigger)
-
-
-def daily_close_stream(spark: SparkSession, source: str, coins: DataFrame, sink: str,
-                       checkpoint: str, trigger: str | None = None,
-                       max_files_per_trigger: int | None = None,
-                       lateness: str | None = None) -> StreamingQuery:
-    """Keep the daily close per (coin, day) current while ticks arrive.
-
-    A streaming aggregation per (coin, one-day window of quote time) keeps
-    two things in state: the greatest (quote time, landing time, tick_id,
-    price) over all valid versions - which is always the latest version of
-    its own (exchange, quote time) slot, so corrections need no extra step -
-    and the set of slots, whose size is the clean tick count (at most one
-    per exchange and ten-minute step). Repeated tick_ids change neither, so
-    no de-duplication state is needed. Late ticks within ``lateness`` revise
-    their day and state is dropped once the watermark passes the day (None:
-    any order is accepted and state is kept). Each batch's revised days are
-    upserted into a sink partitioned by month.
-    """
-    checked = tk.validate_ticks(
-        _tick_events(spark, source, max_files_per_trigger, lateness), coins)
-    valid = checked.where(F.col("_reason").isNull())
-    closes = valid.groupBy("coin_id", F.window("_event", "1 day").alias("day")).agg(
-        F.max(F.struct("quoted_at", "ingested_at", "tick_id", "price_usd")).alias("last"),
-        F.size(F.collect_set(F.struct(normalize_exchange("exchange"), F.col("quoted_at"))))
-        .cast("bigint").alias("n_ticks"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        date_id = date_id_of(instant_as_ntz("day.start"))
-        updates = batch.select("coin_id", date_id.alias("date_id"),
-                               tk.to_cents(F.col("last.price_usd")).alias("price_usd"), "n_ticks",
-                               F.floor(date_id / 100).cast("int").alias("month"))
-        upsert_by_partition(spark, updates, sink, DAILY_CLOSE_SCHEMA, ["coin_id", "date_id"],
-                            "month")
-
-    writer = (closes.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return start(writer, trigger)
-
-
-def tick_counts_hourly_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              trigger: str | None = None,
-                              max_files_per_trigger: int | None = None,
-                              lateness: str | None = None) -> StreamingQuery:
-    """Count distinct landed ticks per (exchange, hour of quote time) while ticks arrive.
-
-    Late ticks within ``lateness`` still count in their hour (None: any
-    arrival order counts, and state is kept). Each
-    batch emits the full new count of every revised window, which is upserted
-    into a sink partitioned by the window's month.
-    """
-    ticks = _deduplicated_ticks(spark, source, max_files_per_trigger, lateness).select(
-        normalize_exchange("exchange").alias("exchange"), "_event")
-    counts = ticks.groupBy("exchange", F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_ticks"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        start_ntz = instant_as_ntz("w.start")
-        updates = batch.select(
-            "exchange", start_ntz.alias("window_start"),
-            instant_as_ntz("w.end").alias("window_end"), "n_ticks",
-            (F.year(start_ntz) * 100 + F.month(start_ntz)).cast("int").alias("month"))
-        upsert_by_partition(spark, updates, sink, HOURLY_COUNT_SCHEMA,
-                            ["exchange", "window_start"], "month")
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return start(writer, trigger)
-
-
 def user_upsert_stream(spark: SparkSession, source: str, users: str, quarantine: str,
                        checkpoint: str, trigger: str | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -242,18 +110,3 @@ def wait(query: StreamingQuery, timeout_s: float | None = None) -> None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
-
-
-
-STREAM_TICK_INGEST_SQL = """
-SELECT DISTINCT t.tick_id, t.coin_id, upper(trim(t.symbol)) AS symbol, lower(trim(t.exchange)) AS exchange,
-       t.quoted_at, t.price_usd, t.volume_usd, t.ingested_at
-FROM rate_ticks t JOIN coins c ON t.coin_id = c.coin_id
-WHERE t.price_usd IS NOT NULL AND NOT isnan(t.price_usd) AND t.price_usd > 0
-"""
-
-STREAM_TICK_COUNTS_HOURLY_SQL = """
-SELECT lower(trim(exchange)) AS exchange, date_trunc('hour', quoted_at) AS window_start,
-       date_trunc('hour', quoted_at) + INTERVAL 1 HOUR AS window_end, count(DISTINCT tick_id) AS n_ticks
-FROM rate_ticks GROUP BY 1, 2, 3
-"""

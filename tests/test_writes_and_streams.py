@@ -16,7 +16,7 @@ from coinlake.operators import ticks as tk
 from coinlake.operators import users as us
 from coinlake.plans import layout
 from coinlake.plans.users import read_users
-from coinlake.sources.tables import FACT_RATES, RATE_TICKS, read_table
+from coinlake.sources.tables import FACT_RATES, read_table
 from coinlake.streaming import feed
 from coinlake.streaming import jobs as sj
 from coinlake.streaming.sinks import read_batches
@@ -123,64 +123,6 @@ def test_incremental_transform_load(spark, work):
                      INCREMENTAL_TRANSFORM_LOAD_SQL, SF)
 
 
-def test_stream_tick_ingest(spark, work):
-    coins = read_table(spark, SF, "coins")
-    target = os.path.join(work, "target")
-    _run_with_restart(spark, "rate_ticks", work, lambda land: sj.tick_ingest_stream(
-        spark, land, coins, target, os.path.join(work, "q"), os.path.join(work, "ck"),
-        max_files_per_trigger=1))
-    assert_same_rows(read_batches(spark, target, RATE_TICKS), sj.STREAM_TICK_INGEST_SQL, SF)
-
-
-def test_stream_daily_close(spark, work):
-    coins = read_table(spark, SF, "coins")
-    sink = os.path.join(work, "sink")
-    _run_with_restart(spark, "rate_ticks", work, lambda land: sj.daily_close_stream(
-        spark, land, coins, sink, os.path.join(work, "ck"), max_files_per_trigger=2))
-    got = spark.read.schema(sj.DAILY_CLOSE_SCHEMA).parquet(sink).select(
-        "coin_id", "date_id", "price_usd", "n_ticks")
-    assert_same_rows(got, tk.DAILY_CLOSE_FACT_SQL, SF)
-
-
-def test_stream_tick_counts_hourly(spark, work):
-    sink = os.path.join(work, "sink")
-    _run_with_restart(spark, "rate_ticks", work, lambda land: sj.tick_counts_hourly_stream(
-        spark, land, sink, os.path.join(work, "ck"), max_files_per_trigger=2))
-    got = spark.read.schema(sj.HOURLY_COUNT_SCHEMA).parquet(sink).select(
-        "exchange", "window_start", "window_end", "n_ticks")
-    assert_same_rows(got, sj.STREAM_TICK_COUNTS_HOURLY_SQL, SF)
-
-
-ODD = data_dir("odd")
-
-
-def test_tick_streams_accept_any_arrival_order(spark, work):
-    """The odd tables are not in landing order; without a lateness bound nothing is lost."""
-    coins = read_table(spark, ODD, "coins")
-    target, sink = os.path.join(work, "target"), os.path.join(work, "sink")
-    _run_with_restart(spark, "rate_ticks", os.path.join(work, "a"),
-                      lambda land: sj.tick_ingest_stream(
-                          spark, land, coins, target, os.path.join(work, "q"),
-                          os.path.join(work, "ck1"), max_files_per_trigger=2, lateness=None),
-                      folder=ODD)
-    assert_same_rows(read_batches(spark, target, RATE_TICKS), sj.STREAM_TICK_INGEST_SQL, ODD)
-    _run_with_restart(spark, "rate_ticks", os.path.join(work, "b"),
-                      lambda land: sj.daily_close_stream(
-                          spark, land, coins, sink, os.path.join(work, "ck2"),
-                          max_files_per_trigger=2, lateness=None), folder=ODD)
-    got = spark.read.schema(sj.DAILY_CLOSE_SCHEMA).parquet(sink).select(
-        "coin_id", "date_id", "price_usd", "n_ticks")
-    assert_same_rows(got, tk.DAILY_CLOSE_FACT_SQL, ODD)
-    hourly = os.path.join(work, "hourly")
-    _run_with_restart(spark, "rate_ticks", os.path.join(work, "c"),
-                      lambda land: sj.tick_counts_hourly_stream(
-                          spark, land, hourly, os.path.join(work, "ck3"),
-                          max_files_per_trigger=2, lateness=None), folder=ODD)
-    got = spark.read.schema(sj.HOURLY_COUNT_SCHEMA).parquet(hourly).select(
-        "exchange", "window_start", "window_end", "n_ticks")
-    assert_same_rows(got, sj.STREAM_TICK_COUNTS_HOURLY_SQL, ODD)
-
-
 def test_stream_user_upsert(spark, work):
     users = os.path.join(work, "users")
     _run_with_restart(spark, "user_records", work, lambda land: sj.user_upsert_stream(
@@ -252,27 +194,3 @@ def test_heavy_coins_exact_share(spark):
                          "GROUP BY coin_id"))
     assert {c for c, s in shares.items() if s >= 0.01} <= set(got)
     assert all(shares[c] >= 0.009 and abs(float(shares[c]) - s) <= 0.001 for c, s in got.items())
-
-
-def test_windowed_streams_do_not_depend_on_the_session_zone(spark, work):
-    coins = read_table(spark, SF, "coins")
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    try:
-        sink, hourly = os.path.join(work, "sink"), os.path.join(work, "hourly")
-        _run_with_restart(spark, "rate_ticks", os.path.join(work, "a"),
-                          lambda land: sj.daily_close_stream(
-                              spark, land, coins, sink, os.path.join(work, "ck1"),
-                              max_files_per_trigger=2))
-        _run_with_restart(spark, "rate_ticks", os.path.join(work, "b"),
-                          lambda land: sj.tick_counts_hourly_stream(
-                              spark, land, hourly, os.path.join(work, "ck2"),
-                              max_files_per_trigger=2))
-        closes = spark.read.schema(sj.DAILY_CLOSE_SCHEMA).parquet(sink).select(
-            "coin_id", "date_id", "price_usd", "n_ticks")
-        counts = spark.read.schema(sj.HOURLY_COUNT_SCHEMA).parquet(hourly).select(
-            "exchange", "window_start", "window_end", "n_ticks")
-        assert_same_rows(closes, tk.DAILY_CLOSE_FACT_SQL, SF)
-        assert_same_rows(counts, sj.STREAM_TICK_COUNTS_HOURLY_SQL, SF)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
