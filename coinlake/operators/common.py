@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,3 +92,24 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     fields += [F.col(c).alias(c) for c in keep]
     best = F.max(F.struct(*fields)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
+
+
+def last_known(df: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column], value: Column, name: str,
+               inclusive: bool = True) -> DataFrame:
+    """``df`` with ``name``: the last non-null ``value`` up to each row, by ``order`` inside ``keys``.
+
+    No key is sorted in one task. Rows are sorted inside a ``chunk``, which must
+    rise with ``order``; what each chunk ends with reaches the later ones through a table with
+    one row per chunk. ``inclusive=False`` looks only at earlier rows. ``df`` is
+    evaluated twice.
+    """
+    df = df.withColumn("_chunk", chunk)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    found = F.last(value, ignorenulls=True).over(
+        inside.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1))
+    last = F.max(F.when(value.isNotNull(), F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], value.alias("value"))))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = df.groupBy(*keys, "_chunk").agg(last.alias("_end"))
+    carried = ends.select(*keys, "_chunk", F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    return (df.withColumn(name, found).join(carried, [*keys, "_chunk"])
+            .withColumn(name, F.coalesce(name, "_carried.value")).drop("_chunk", "_carried"))

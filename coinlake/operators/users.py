@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinlake.functions.dates import ntz_as_instant
 from coinlake.functions.text import code_point_length
-from coinlake.operators.common import latest_by
+from coinlake.operators.common import last_known, latest_by
 
 USER_COLUMNS = ["id", "name", "age", "email", "extracted_at"]
 
@@ -26,6 +30,27 @@ def latest_user_versions(records: DataFrame) -> DataFrame:
                      ["name", "age", "email", "extracted_at"]).select(*USER_COLUMNS)
 
 
+def user_versions(observed: DataFrame) -> DataFrame:
+    """Every state a user was seen in, with ``starts`` and ``valid_to``.
+
+    ``observed`` may hold rows of one id and time more than once; the greatest by
+    email, name and age counts. ``starts`` marks rows that differ from the one before, a
+    version's first; it holds until ``valid_to``, the start of the next, or still if that
+    is null. The other rows are kept because a late row may come to lie before them.
+    Long histories are sorted by month, not as a whole.
+    """
+    state = ["name", "age", "email"]
+    seen = latest_by(observed, ["id", "extracted_at"], ["email", "name", "age"], state)
+    at = ntz_as_instant("extracted_at")
+    month = F.year("extracted_at") * 12 + F.month("extracted_at")
+    seen = last_known(seen, ["id"], month, [F.col("extracted_at")], F.struct(*state), "earlier", inclusive=False)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"earlier.{c}")) for c in state])
+    seen = seen.withColumn("starts", F.col("earlier").isNull() | ~same).drop("earlier")
+    first = F.when(F.col("starts"), F.col("extracted_at"))
+    seen = last_known(seen, ["id"], -month, [-F.unix_micros(at)], first, "valid_to", inclusive=False)
+    return seen.withColumn("valid_to", F.when(F.col("starts"), F.col("valid_to")))
+
+
 def users_without_id(records: DataFrame) -> DataFrame:
     """Rows that cannot be keyed and go to quarantine."""
     return records.where(F.col("id").isNull())
@@ -64,3 +89,15 @@ SELECT id, name, email,
             WHEN length(name) > 100 THEN 'name_too_long' ELSE 'email_too_long' END AS reason
 FROM user_records WHERE length(name) > 100 OR length(email) > 150
 """
+
+USER_HISTORY_SQL = """
+WITH o AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, extracted_at ORDER BY email DESC NULLS LAST, name DESC NULLS LAST,
+                                 age DESC NULLS LAST) AS rn FROM user_records WHERE id IS NOT NULL) WHERE rn = 1),
+s AS (SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR age IS DISTINCT FROM lag(age) OVER w
+                OR email IS DISTINCT FROM lag(email) OVER w AS starts
+      FROM o WINDOW w AS (PARTITION BY id ORDER BY extracted_at))
+SELECT id, name, age, email, extracted_at AS valid_from, lead(extracted_at) OVER v AS valid_to,
+       lead(extracted_at) OVER v IS NULL AS is_current
+FROM s WHERE starts WINDOW v AS (PARTITION BY id ORDER BY extracted_at)
+"""

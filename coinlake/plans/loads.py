@@ -148,6 +148,14 @@ def ensure_load_tables(spark: SparkSession, target: str, run_log: str, quarantin
     catalog.ensure_table(spark, quarantine, QUARANTINE_DDL, locations.get(quarantine))
 
 
+def log_run(spark: SparkSession, run_log: str, run_id: str) -> None:
+    """Append one row for a finished run to the run log."""
+    log_id = catalog.reserve_ids(spark, run_log, 1) + 1
+    spark.createDataFrame([(log_id, run_id)], "id bigint, run_id string").select(
+        "id", "run_id", reporting.ntz_literal(dt.datetime.now()).alias("start_time"),
+        F.lit("success").alias("status")).write.insertInto(run_log)
+
+
 def audited_append(spark: SparkSession, source: DataFrame, target: str, run_log: str,
                    quarantine: str, run_id: str = "manual", load_time: dt.datetime | None = None,
                    factor: float = DEFAULT_FACTOR) -> LoadResult:
@@ -186,10 +194,7 @@ def audited_append(spark: SparkSession, source: DataFrame, target: str, run_log:
         obs_bad = Observation("quarantine")
         bad.observe(obs_bad, F.count(F.lit(1)).alias("n")).write.insertInto(quarantine)
         quarantined = obs_bad.get["n"]
-    log_id = catalog.reserve_ids(spark, run_log, 1) + 1
-    spark.createDataFrame([(log_id, run_id)], "id bigint, run_id string").select(
-        "id", "run_id", reporting.ntz_literal(dt.datetime.now()).alias("start_time"),
-        F.lit("success").alias("status")).write.insertInto(run_log)
+    log_run(spark, run_log, run_id)
     appended = spark.table(target).where(F.col("id").between(first_id + 1, first_id + n))
     sample = summary.get("_sample")
     return LoadResult(appended, summary["rows_count"], summary.get("total_sum"),

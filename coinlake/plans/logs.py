@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinlake.operators import incidents
 from coinlake.operators import logs as lg
 from coinlake.sources.tables import Tables
 
@@ -22,3 +23,8 @@ def error_lines_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct error lines in order of first appearance."""
     return lg.error_lines_first_seen(Tables(spark, tables_dir).log_lines).orderBy(
         "first_file", "first_line_no")
+
+
+def log_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of failures in raw log files, one row for each."""
+    return incidents.log_incidents(incidents.split_lines(Tables(spark, tables_dir).log_files))

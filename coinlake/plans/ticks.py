@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinlake.operators import facts as fa
+from coinlake.operators import market, outages
 from coinlake.operators import sketches as sk
 from coinlake.operators import strings as st
 from coinlake.operators import ticks as tk
@@ -100,3 +101,13 @@ def approx_heavy_coins(spark: SparkSession, tables_dir: str, share: float = 0.01
 def exchange_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per coin and day, the spread between exchanges' closing prices."""
     return tk.exchange_price_spread(_clean(Tables(spark, tables_dir)))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange, the stretches without quotes that need a backfill."""
+    return outages.feed_outages(Tables(spark, tables_dir).rate_ticks)
+
+
+def market_index_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index of the whole market per day, chained from 100."""
+    return market.market_index(tk.daily_ohlc(_clean(Tables(spark, tables_dir))))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from coinlake.operators import sketches as sk
 from coinlake.operators import users as us
+from coinlake.operators.common import latest_by
 from coinlake.operators.reporting import ntz_literal
 from coinlake.plans.loads import fresh_table
 from coinlake.session import new_work_path
@@ -107,3 +108,46 @@ def user_latest_upsert(spark: SparkSession, tables_dir: str, users_path: str | N
     users_path = users_path or new_work_path(spark, "users")
     return merge_users(spark, Tables(spark, tables_dir).user_records, users_path,
                        new_work_path(spark, "users_quarantine"))
+
+
+# Users of one history partition. Ids are given in order, so new users fill new
+# partitions and a merge rewrites those of the users it names.
+IDS_PER_RANGE = 1_000_000
+
+USER_HISTORY = T.StructType([*USER_RECORDS.fields, T.StructField("starts", T.BooleanType()),
+                             T.StructField("valid_to", T.TimestampNTZType()), T.StructField("id_range", T.LongType())])
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of every user with the period in which it held."""
+    rows = spark.read.schema(USER_HISTORY).parquet(path).where("starts")
+    return rows.select("id", "name", "age", "email", F.col("extracted_at").alias("valid_from"), "valid_to",
+                       F.col("valid_to").isNull().alias("is_current"))
+
+
+def merge_history(spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str,
+                  ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+    """Merge a batch of extracted users into the history table at ``path``; returns all versions.
+
+    Batches may come in any order and more than once: a late row splits the period
+    it falls into. Rows without id are appended to ``quarantine_path``.
+    """
+    id_range = F.floor(F.col("id") / ids_per_range).cast("long").alias("id_range")
+
+    def place(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if existing is None else existing.unionByName(new)
+        return us.user_versions(rows.select(*us.USER_COLUMNS)).withColumn("id_range", id_range)
+
+    us.users_without_id(batch).write.mode("append").parquet(quarantine_path)
+    incoming = latest_by(batch.where(F.col("id").isNotNull()), ["id", "extracted_at"], ["email", "name", "age"],
+                            ["name", "age", "email"])
+    merge_partitions(spark, incoming.select(*us.USER_COLUMNS, F.lit(None).cast("boolean").alias("starts"),
+                                            F.lit(None).cast("timestamp_ntz").alias("valid_to"), id_range),
+                     path, USER_HISTORY, "id_range", place)
+    return read_history(spark, path)
+
+
+def user_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Load the user extract into a history table; returns every version with its period."""
+    path = path or new_work_path(spark, "user_history")
+    return merge_history(spark, Tables(spark, tables_dir).user_records, path, new_work_path(spark, "users_quarantine"))

@@ -62,6 +62,11 @@ LOG_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+LOG_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("content", T.StringType()),
+])
+
 STAFF = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -99,6 +104,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "measures": MEASURES,
     "user_records": USER_RECORDS,
     "log_lines": LOG_LINES,
+    "log_files": LOG_FILES,
     "staff": STAFF,
     "scores": SCORES,
     "num_log": NUM_LOG,
