@@ -138,3 +138,39 @@ def fact_daily_upsert(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 CLUSTERED_FACT_WRITE_SQL = "SELECT coin_id, date_id, price_usd, loaded_at FROM fact_rates"
+
+
+# Cuts of each column in the two-way layout: bits that are interleaved per column.
+LAYOUT_BITS = 8
+
+
+def _cut_number(column: str, cuts: list) -> F.Column:
+    """How many of the sorted ``cuts`` are below the value; nulls come first."""
+    return F.coalesce(F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col(column))), F.lit(0))
+
+
+def write_two_way(df: DataFrame, path: str, columns: tuple[str, str], n_files: int | None = None, bits: int = LAYOUT_BITS) -> None:
+    """Overwrite ``path`` with ``df`` in an order that keeps equal values of either column close.
+
+    Both columns are cut into 2**``bits`` parts of about equal size, and the bits of the
+    two part numbers are interleaved into one sort key. A file then holds a narrow range
+    of both, about the square root of the number of files on either side, so a filter on one column alone skips most
+    files by their statistics.
+    """
+    n = _n_files(df.sparkSession, n_files)
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.stat.approxQuantile(list(columns), shares, 0.25 / (1 << bits))
+    numbers = [_cut_number(c, sorted(set(map(int, found)))) if found else F.lit(0) for c, found in zip(columns, cuts)]
+    key = F.lit(0)
+    for bit in range(bits):
+        for place, number in enumerate(numbers):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), 2 * bit + 1 - place))
+    (df.withColumn("_key", key).repartitionByRange(n, "_key", *columns).sortWithinPartitions("_key", *columns)
+     .drop("_key").write.mode("overwrite").parquet(path))
+
+
+def fact_two_way_layout(spark: SparkSession, tables_dir: str, target: str | None = None, n_files: int = 64) -> DataFrame:
+    """Rewrite the daily fact for lookups by coin alone and by day alone; returns the table read back."""
+    target = target or new_work_path(spark, "fact_rates_two_way")
+    write_two_way(Tables(spark, tables_dir).fact_rates, target, ("coin_id", "date_id"), n_files)
+    return spark.read.schema(FACT_RATES).parquet(target)
