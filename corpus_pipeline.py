@@ -24,9 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing left go."""
-    cut = repeats.remove_repeats(docs)
-    return cut.where((F.col("cut_lines") == 0) | F.col("text").rlike(r"\S")).select(
+    """Documents without passages that an earlier one has.
+
+    A document goes if four fifths of it were such passages: the rest is what a
+    near copy changed, no text of its own.
+    """
+    cut = repeats.remove_repeats(docs.withColumn("whole_length", F.length("text")))
+    left = F.col("text").rlike(r"\S") & (5 * F.length("text") > F.col("whole_length"))
+    return cut.where((F.col("cut_lines") == 0) | left).select(
         *[F.length("text").cast(dict(docs.dtypes)[c]).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
