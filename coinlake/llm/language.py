@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coinlake.llm import gru
 from coinlake.llm.wordbytes import LOWER, blocks, join, utf8
+from coinlake.operators.common import checked_broadcast
 
 UNDETERMINED = "und"
 WINDOW = 128  # bytes read in one run; a text is cut into consecutive runs
@@ -159,13 +160,16 @@ def _has_letter(text: bytes) -> bool:
 def labelled_sample(docs: DataFrame, rows: int, max_chars: int = 20_000) -> list:
     """About ``rows`` labelled texts for training, and never more than twice as many.
 
-    ``docs`` has doc_id, text and label. A hash of the id picks the rows, so only
+    ``docs`` has doc_id, text and label. Every label gets an equal part, or all its
+    rows if it has fewer, so that rare ones are learned too. A hash of the id picks the rows, so only
     their texts reach the driver; texts of over ``max_chars`` characters are left out.
     """
     usable = docs.where(F.col("text").isNotNull() & F.col("label").isNotNull()
                         & (F.char_length("text") <= max_chars))
-    share = 1_000_000 * rows // max(1, usable.count()) + 1
-    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    counts = usable.groupBy("label").count()
+    part = rows / max(1, counts.count())
+    picked = usable.join(checked_broadcast(counts), "label").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) <= F.lit(part * (1 << 40)) / F.col("count"))
     return sorted(picked.select("text", "label").limit(2 * rows).collect())
 
 

@@ -13,13 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinlake.llm.bitfilter import mark, passes
+from coinlake.llm.storage import written
 from coinlake.llm.wordbytes import ALNUM, LOWER, blocks, hashes, join, mix, spans, utf8
 
 WINDOW = 8  # template words in a window
+MIN_SHORT = 4  # words of the shortest question that is searched
 MIN_WORDS = 13  # words in a run that make a leak, or the whole question if it is shorter
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 
@@ -83,11 +85,32 @@ def template_windows(texts: list[bytes], window: int) -> Iterator[tuple]:
         yield mix(total[at]), owner[at], at - first_word[owner[at]], at, kind, own
 
 
-_WINDOWS = "hash long, at int, slots array<long>, verbatim boolean"
+def whole_windows(texts: list[bytes], widths: list[int], exact: bool) -> Iterator[tuple]:
+    """Hash, text, word number and width of every run of so many words; if ``exact``, only of texts with no more."""
+    _, own, owner = templates(texts)
+    first_word = np.searchsorted(owner, np.arange(len(texts) + 1))
+    for width in widths:
+        n = max(0, len(own) - width + 1)
+        total = np.full(n, 16 + width, np.uint64)
+        for k in range(width):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + own[k:k + n]
+        at = np.flatnonzero(owner[:n] == owner[width - 1:width - 1 + n])
+        if exact:
+            at = at[np.diff(first_word)[owner[at]] == width]
+        yield mix(total[at]), owner[at], at - first_word[owner[at]], width
 
 
-def _window_rows(window: int, id_col: str, bits: np.ndarray | None = None):
-    """Windows as rows, with the values in their placeholders; those not in ``bits`` are left out."""
+_WINDOWS = "hash long, at int, slots array<long>, verbatim boolean, width int"
+
+
+def _window_rows(window: int, id_col: str, widths: list[int], bits: np.ndarray | None = None):
+    """Windows as rows, with the values in their placeholders; those not in ``bits`` are left out.
+
+    Questions too short for a window are one of their own, as wide as they are;
+    documents are searched for all ``widths`` of these.
+    """
+    names = [id_col, "hash", "at", "slots", "verbatim", "width"]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -100,8 +123,14 @@ def _window_rows(window: int, id_col: str, bits: np.ndarray | None = None):
                     ids = batch.column(id_col).take(pa.array(owner + done))
                     yield pa.RecordBatch.from_arrays(
                         [ids, pa.array(found.view(np.int64)), pa.array(word.astype(np.int32)),
-                         pa.array(values, pa.list_(pa.int64())), pa.array(np.full(len(at), kind is own))],
-                        [id_col, "hash", "at", "slots", "verbatim"])
+                         pa.array(values, pa.list_(pa.int64())), pa.array(np.full(len(at), kind is own)),
+                         pa.array(np.full(len(at), window, np.int32))], names)
+                for found, owner, word, width in whole_windows(texts, widths, exact=bits is None):
+                    some = np.arange(len(found)) if bits is None else passes(bits, found)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(id_col).take(pa.array(owner[some] + done)), pa.array(found[some].view(np.int64)),
+                         pa.array(word[some].astype(np.int32)), pa.array([[]] * len(some), pa.list_(pa.int64())),
+                         pa.array(np.full(len(some), True)), pa.array(np.full(len(some), width, np.int32))], names)
                 done += len(texts)
     return rows
 
@@ -114,32 +143,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     the whole question if it is shorter, with consistent placeholder values.
     Returns (doc_id, item_id, words, item_words, changed): the longest run, the
     length of the question, and how many different placeholder values were
-    changed. Null and empty texts and questions of fewer than ``window`` words
-    match nothing; rows that share a doc_id are reported together, and a null
+    changed. Questions of fewer than ``window`` words are found as they are; null and
+    empty texts and questions of fewer than ``MIN_SHORT`` words match nothing; rows that share a doc_id are reported together, and a null
     doc_id or item_id never is. Empty tables give no rows.
     """
     id_type = lambda df, c: dict(df.dtypes)[c]
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    asked = items.mapInArrow(_window_rows(window, "item_id"), f"item_id {id_type(items, 'item_id')}, {_WINDOWS}")
-    asked = asked.cache()
+    asked = written(items.mapInArrow(_window_rows(window, "item_id", list(range(MIN_SHORT, window))),
+                                     f"item_id {id_type(items, 'item_id')}, {_WINDOWS}"), "benchmark-windows")
     bits = mark(asked.select("hash"))
+    widths = sorted(r[0] for r in asked.where(F.col("width") < window).select("width").distinct().collect())
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    seen = rows.mapInArrow(_window_rows(window, "doc_id", bits), f"doc_id {id_type(rows, 'doc_id')}, {_WINDOWS}")
-    sizes = asked.groupBy("item_id").agg((F.max("at") + window).alias("item_words"))
-    met = (seen.withColumnsRenamed({"at": "doc_at", "slots": "doc_slots"}).drop("verbatim").join(asked, "hash")
+    seen = rows.mapInArrow(_window_rows(window, "doc_id", widths, bits), f"doc_id {id_type(rows, 'doc_id')}, {_WINDOWS}")
+    sizes = asked.groupBy("item_id").agg(F.max(F.col("at") + F.col("width")).alias("item_words"))
+    met = (seen.select("doc_id", "hash", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots")).join(asked, "hash")
            .withColumn("shift", F.col("doc_at") - F.col("at")))
-    runs = met.groupBy("doc_id", "item_id", "shift", "verbatim").agg(
-        F.array_sort(F.collect_set("at")).alias("windows"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots")))).alias("filled"))
+    # A run ends where the next window doesn't touch the one before it.
+    along = Window.partitionBy("doc_id", "item_id", "shift", "verbatim", "width").orderBy("at")
+    opens = F.coalesce(F.col("at") - F.lag("at").over(along) > F.col("width"), F.lit(False)).cast("int")
+    runs = (met.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along))
+            .groupBy("doc_id", "item_id", "shift", "verbatim", "width", "run").agg(
+                (F.max("at") - F.min("at") + F.col("width")).alias("words"),
+                F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots")))).alias("filled")))
     consistent = F.size("filled") == F.size(F.array_distinct("filled.slots"))
     changed = F.size(F.filter("filled", lambda x: x["slots"] != x["doc_slots"]))
-    # Words that the windows cover, also where one between them is left out.
-    words = F.expr(f"""aggregate(transform(slice(windows, 2, size(windows)), (x, i) -> least({window}, x - windows[i])),
-                              {window}, (sum, x) -> sum + x)""")
     return (runs.join(sizes, "item_id")
-            .where(consistent & (words >= F.least(F.lit(min_words), F.col("item_words"))))
+            .where(consistent & (F.col("words") >= F.least(F.lit(min_words), F.col("item_words"))))
             .groupBy("doc_id", "item_id").agg(
-                F.max_by(F.struct(words.alias("words"), "item_words", changed.alias("changed")), words).alias("best"))
+                F.max_by(F.struct("words", "item_words", changed.alias("changed")), F.col("words")).alias("best"))
             .select("doc_id", "item_id", "best.*"))
 
 

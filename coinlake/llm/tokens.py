@@ -69,7 +69,10 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         if self.merger:
-            return self.merger.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+            try:
+                return self.merger.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+            except ValueError:  # a very long run of white space
+                pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 

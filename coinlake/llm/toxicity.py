@@ -108,7 +108,8 @@ def train(texts: list[str], toxic: list[int], vocabulary_size: int = 8192, round
     The first round takes every window of a toxic text as toxic; each later one
     only the window that the model finds worst, since most windows of a toxic
     text are harmless. The vocabulary holds the words found in most texts, in
-    three at least. With labels of one kind only, every text scores 0 or 1 alike.
+    three at least. With labels of one kind only, every text scores 0 or 1 alike; if
+    one kind has no words at all, every text scores 0.
     """
     data = [t.encode() for t in texts]
     labels = np.array(toxic, np.int64)
@@ -135,9 +136,13 @@ def train(texts: list[str], toxic: list[int], vocabulary_size: int = 8192, round
 
     words = _Words(data, vocabulary)
     windows = [(at[:, k][real[:, k]], owner[k]) for at, real, owner in words.windows() for k in range(len(owner))]
-    owners = np.array([o for _, o in windows])
+    owners = np.array([o for _, o in windows], np.int64)
     positive = np.flatnonzero(labels[owners] == 1)
     negative = np.flatnonzero(labels[owners] == 0)
+    if not len(positive) or not len(negative):  # no words to learn from
+        model.weights["v"][:] = 0
+        model.shift = 50.0
+        return model
     optimizer = gru.Adam(w, 0.02)
     for nth in range(rounds):
         if nth:
