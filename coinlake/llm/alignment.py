@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from coinlake.llm.storage import written
 from coinlake.llm.tokens import _byte_of_char, encoder
 
-BLOCK_BYTES = 4 << 20  # texts are aligned in blocks of about this size to bound memory
+BLOCK_BYTES = 2 << 20  # texts are aligned in blocks of about this size to bound memory
 PIECE_CHARS = 1 << 20  # longer texts reach the piece tokenizer in parts of about this size
 
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long"
