@@ -23,6 +23,7 @@ from coinlake.operators import reporting
 from coinlake.operators.keys import assign_consecutive_ids
 from coinlake.session import new_work_path
 from coinlake.sources import catalog, jdbc
+from coinlake.sources.series import int_series
 from coinlake.sources.tables import Tables, table_path
 
 TRANSFORMED_DDL = ("id BIGINT, original_id BIGINT, original_rows_count INT, "
@@ -292,6 +293,40 @@ def measures_reload_sum(spark: SparkSession, tables_dir: str, table: str | None
                           location=location)
 
 
+LEDGER_DDL = "id BIGINT, load_day DATE, n_rows BIGINT, total_sum BIGINT, recorded_at TIMESTAMP_NTZ"
+
+
+def record_daily_loads(spark: SparkSession, measures: DataFrame, ledger: str, run_time: dt.datetime | None = None,
+                       location: str | None = None) -> DataFrame:
+    """Append one row per day to ``ledger``: how many measures were created on it, and their sum.
+
+    The days run from the first to the last with measures, those without included.
+    The table is created if missing and earlier rows stay. Ids continue the table's
+    mark. Returns the rows of this run; empty input appends none.
+    """
+    catalog.ensure_table(spark, ledger, LEDGER_DDL, location)
+    daily = measures.groupBy(F.to_date("created_at").alias("load_day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("rows_count").cast("bigint").alias("total_sum")).checkpoint(eager=True)
+    first, last = daily.agg(F.min("load_day"), F.max("load_day")).first()
+    n_days = (last - first).days + 1 if first else 0
+    start = catalog.reserve_ids(spark, ledger, n_days)
+    if n_days:
+        days = int_series(spark, 1, n_days, "nth").withColumn("load_day", F.date_add(F.lit(first), F.col("nth").cast("int") - 1))
+        view = f"daily_loads_{uuid.uuid4().hex[:10]}"
+        days.join(daily, "load_day", "left").createOrReplaceTempView(view)
+        stamp = (run_time or dt.datetime.now()).isoformat(" ")
+        catalog.insert_select(spark, ledger, ["id", "load_day", "n_rows", "total_sum", "recorded_at"], f"""
+            SELECT {start} + nth, load_day, coalesce(n_rows, 0), total_sum, TIMESTAMP_NTZ '{stamp}' FROM {view}""")
+        spark.catalog.dropTempView(view)
+    return spark.table(ledger).where(F.col("id").between(start + 1, start + n_days))
+
+
+def daily_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record the measures per day in a fresh ledger; returns the rows of the run."""
+    ledger, location = fresh_table(spark, "load_ledger")
+    return record_daily_loads(spark, Tables(spark, tables_dir).measures, ledger, location=location)
+
+
 def seed_append(spark: SparkSession, table: str, rows: DataFrame,
                 load_time: dt.datetime | None = None, location: str | None = None) -> DataFrame:
     """Create the table if missing and append ``rows`` (by column name) with new ids.

@@ -28,3 +28,8 @@ def error_lines_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of failures in raw log files, one row for each."""
     return incidents.log_incidents(incidents.split_lines(Tables(spark, tables_dir).log_files))
+
+
+def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures in raw log files grouped by what they say."""
+    return incidents.failure_causes(incidents.split_lines(Tables(spark, tables_dir).log_files))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from coinlake.operators import incidents, market, outages
 from coinlake.operators import users as us
-from coinlake.plans import users, warehouse
-from coinlake.sources.tables import RATE_TICKS, USER_RECORDS, read_table
+from coinlake.plans import loads, users, warehouse
+from coinlake.sources.tables import MEASURES, RATE_TICKS, USER_RECORDS, read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -81,3 +81,15 @@ def test_warehouse_keeps_ticks_of_unknown_coins(spark, tmp_path):
         assert spark.table(f"{prefix}_run_log").count() == runs
     quarantined = spark.table(f"{prefix}_tick_quarantine")
     assert quarantined.count() == quarantined.select("tick_id").distinct().count() > 0
+
+
+def test_ledger_keeps_earlier_runs(spark, tmp_path):
+    rows = [(1, 5, at("2026-01-01 08:00:00")), (2, None, at("2026-01-01 09:00:00")), (3, None, at("2026-01-04 00:00:00"))]
+    measures, name = spark.createDataFrame(rows, MEASURES), f"ledger_{tmp_path.name}"
+    day = lambda d: dt.date(2026, 1, d)
+    want = [(day(1), 2, 5), (day(2), 0, None), (day(3), 0, None), (day(4), 1, None)]
+    for run in range(2):
+        new = loads.record_daily_loads(spark, measures, name, location=f"{tmp_path}/ledger").orderBy("load_day").collect()
+        assert [tuple(r)[1:4] for r in new] == want and [r.id for r in new] == list(range(4 * run + 1, 4 * run + 5))
+    assert loads.record_daily_loads(spark, measures.limit(0), name).count() == 0
+    assert spark.table(name).count() == 8
