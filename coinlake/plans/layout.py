@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinlake.operators import facts as fa
+from coinlake.operators import snapshots as sn
 from coinlake.operators import ticks as tk
 from coinlake.operators.reporting import ntz_literal
 from coinlake.session import new_work_path
 from coinlake.sources.partitioned import finish_merge, merge_partitions, table_exists_at, upsert_by_partition
-from coinlake.sources.tables import FACT_RATES, RATE_TICKS, Tables
+from coinlake.sources.tables import FACT_RATES, FEED_SNAPSHOTS, RATE_TICKS, Tables
 
 CLEAN_TICKS_SCHEMA = T.StructType(
     [f for f in RATE_TICKS.fields if f.name != "ingested_at"]
@@ -140,6 +141,35 @@ def fact_daily_upsert(spark: SparkSession, tables_dir: str, target: str | None =
 CLUSTERED_FACT_WRITE_SQL = "SELECT coin_id, date_id, price_usd, loaded_at FROM fact_rates"
 
 
+QUOTE_TABLE_SCHEMA = T.StructType([
+    RATE_TICKS["exchange"], RATE_TICKS["coin_id"], RATE_TICKS["quoted_at"], RATE_TICKS["symbol"], RATE_TICKS["price_usd"],
+    RATE_TICKS["volume_usd"], FEED_SNAPSHOTS["snapshot_id"], FEED_SNAPSHOTS["fetched_at"],
+    T.StructField("nth", T.IntegerType()), T.StructField("quote_date", T.DateType())])
+
+
+def merge_snapshots(spark: SparkSession, snapshots: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Merge the quotes of raw feed responses into a table by quote day; returns the table.
+
+    Responses may come in any order and more than once; of one quote the version
+    fetched last stays. What can't be read is appended to ``quarantine``.
+    """
+    def merge(existing: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if existing is None else sn.latest_quotes(existing.unionByName(new)).withColumn("quote_date", F.to_date("quoted_at"))
+        return rows.repartition(_n_files(spark, None), "quote_date")
+
+    quotes, unreadable = sn.snapshot_quotes(snapshots)
+    unreadable.write.mode("append").parquet(quarantine)
+    merge_partitions(spark, sn.latest_quotes(quotes).withColumn("quote_date", F.to_date("quoted_at")), target, QUOTE_TABLE_SCHEMA,
+                     "quote_date", merge)
+    return spark.read.schema(QUOTE_TABLE_SCHEMA).parquet(target).drop("nth", "quote_date")
+
+
+def feed_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw feed responses into a quotes table; returns the quotes."""
+    return merge_snapshots(spark, Tables(spark, tables_dir).feed_snapshots, new_work_path(spark, "feed_quotes"),
+                           new_work_path(spark, "feed_quarantine"))
+
+
 # Cuts of each column in the two-way layout: bits that are interleaved per column.
 LAYOUT_BITS = 8
 

@@ -35,6 +35,13 @@ RATE_TICKS = T.StructType([
     T.StructField("ingested_at", _TS),
 ])
 
+FEED_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("fetched_at", _TS),
+    T.StructField("body", T.StringType()),
+])
+
 FACT_RATES = T.StructType([
     T.StructField("coin_id", T.LongType()),
     T.StructField("date_id", T.IntegerType()),
@@ -100,6 +107,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "coins": COINS,
     "calendar": CALENDAR,
     "rate_ticks": RATE_TICKS,
+    "feed_snapshots": FEED_SNAPSHOTS,
     "fact_rates": FACT_RATES,
     "measures": MEASURES,
     "user_records": USER_RECORDS,
