@@ -14,7 +14,6 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coinlake.operators.common import broadcast_row_limit
 
@@ -23,17 +22,15 @@ def _default_buckets(df: DataFrame) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def cut_points(df: DataFrame, col: str, n_buckets: int, rel_err: float = 0.001) -> list:
-    """Sorted distinct cut points splitting ``col`` into about ``n_buckets`` equal ranges."""
+def cut_points(df: DataFrame, col: str, n_buckets: int) -> list:
+    """Sorted distinct cut points splitting ``col`` into about ``n_buckets`` equal ranges.
+
+    Each lies within a quarter of a range of its exact place, however many there are.
+    """
     if n_buckets <= 1:
         return []
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    return sorted({c for c in df.approxQuantile(col, probs, rel_err) if c is not None})
-
-
-# Up to this many cut points the bucket index is a sum of comparisons inside
-# generated code; beyond it, Spark's Bucketizer finds it by binary search.
-INLINE_CUTS_MAX = 64
+    return sorted({c for c in df.approxQuantile(col, probs, 0.25 / n_buckets) if c is not None})
 
 
 def with_bucket(df: DataFrame, col: str, cuts: list, out: str = "_b") -> DataFrame:
@@ -42,16 +39,13 @@ def with_bucket(df: DataFrame, col: str, cuts: list, out: str = "_b") -> DataFra
     ``cuts`` must be sorted and distinct. The index is a monotone function of
     the value, which is all the bucketed orderings need.
     """
-    if len(cuts) <= INLINE_CUTS_MAX:
-        expr = F.lit(0)
-        for c in cuts:
-            expr = expr + F.when(F.col(col) >= F.lit(c), 1).otherwise(0)
-        return df.withColumn(out, expr)
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
     tmp = f"{out}_value"
     splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
     placed = bucketizer.transform(df.withColumn(tmp, F.col(col).cast("double")))
-    # a NULL value takes bucket 0, as in the inline comparisons above
+    # A NULL value takes bucket 0.
     index = F.when(F.col(col).isNull(), F.lit(0)).otherwise(F.col(out).cast("int"))
     return placed.withColumn(out, index).drop(tmp)
 
@@ -67,7 +61,7 @@ def _offsets(counts: dict[int, int], n_buckets: int, descending: bool) -> tuple[
 
 
 def _lookup(values: list[int], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+    return F.element_at(F.lit(values).cast("array<bigint>"), index + 1)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str,
@@ -87,11 +81,6 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return joined.drop(*[f"_r_{c}" for c in cols])
 
 
-# Most (partition, bucket) counts the dense rank brings to the driver to
-# compute offsets there; beyond it the offsets are computed by a window.
-OFFSET_ROWS_MAX = 200_000
-
-
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
                     partition_cols: list[str] | tuple[str, ...] = (),
                     n_buckets: int | None = None, cuts_from: DataFrame | None = None
@@ -105,11 +94,7 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
     each (partition, bucket) are counted, each bucket gets as offset the
     count of the higher buckets of its partition, and a window per
     (partition, bucket) numbers the values inside. No task holds a whole
-    partition, however large. The small counts table is collected (up to
-    OFFSET_ROWS_MAX rows, else the offsets come from a window over it); its
-    sum bounds the ranked values, which decides whether they are broadcast
-    for the join back or joined by a shuffle whose hot keys adaptive
-    execution splits.
+    partition, however large.
 
     Cut points only balance the buckets; any values of the same type give
     correct ranks. ``cuts_from`` (a frame with ``value_col``) lets a caller
@@ -128,22 +113,14 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
     counts = bucketed.groupBy(*parts, "_b").agg(F.count(F.lit(1)).alias("_c"))
     if not parts:
         return _dense_rank_whole(df, value_col, rank_col, bucketed, counts, len(cuts) + 1)
-    rows = counts.limit(OFFSET_ROWS_MAX + 1).collect()
-    if len(rows) <= OFFSET_ROWS_MAX:
-        offsets, n_values = _partition_offsets(df.sparkSession, counts, rows, parts)
-        offsets = F.broadcast(offsets)
-    else:
-        scope = Window.partitionBy(*parts)
-        higher = scope.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(*parts, "_b", F.coalesce(F.sum("_c").over(higher), F.lit(0))
-                                .alias("_off"), F.sum("_c").over(scope).alias("_n"))
-        n_values = None
+    scope = Window.partitionBy(*parts)
+    higher = scope.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, "_b", F.coalesce(F.sum("_c").over(higher), F.lit(0)).alias("_off"),
+                            F.sum("_c").over(scope).alias("_n"))
     within = F.row_number().over(Window.partitionBy(*parts, "_b").orderBy(F.desc("_v")))
     placed = _join_null_safe(bucketed, offsets, [*parts, "_b"], "inner")
     ranked = placed.select(*parts, "_v", (F.col("_off") + within).cast("bigint").alias("_rank"),
                            "_n")
-    if n_values is not None and n_values <= broadcast_row_limit(ranked):
-        ranked = F.broadcast(ranked)
     joined = _join_null_safe(df, ranked, parts, "left", (value_col, "_v")).drop("_v")
     # rows with a NULL value take the rank after their partition's lowest value
     totals = offsets.select(*parts, "_n").distinct()
@@ -152,26 +129,6 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
     return with_totals.withColumn(rank_col, rank).drop("_rank", "_n")
 
 
-def _partition_offsets(spark, counts: DataFrame, rows, parts: list[str]
-                       ) -> tuple[DataFrame, int]:
-    """Per (partition, bucket): the values in higher buckets of the partition and
-    the partition's total, computed from the collected counts."""
-    by_part: dict[tuple, list] = {}
-    for r in rows:
-        by_part.setdefault(tuple(r[c] for c in parts), []).append((r["_b"], r["_c"]))
-    out = []
-    for key, buckets in by_part.items():
-        total = sum(c for _, c in buckets)
-        running = 0
-        for b, c in sorted(buckets, reverse=True):
-            out.append((*key, b, running, total))
-            running += c
-    schema = T.StructType([counts.schema[c] for c in parts] + [
-        T.StructField("_b", T.IntegerType()), T.StructField("_off", T.LongType()),
-        T.StructField("_n", T.LongType())])
-    return spark.createDataFrame(out, schema), sum(r["_c"] for r in rows)
-
-
 def _dense_rank_whole(df: DataFrame, value_col: str, rank_col: str, bucketed: DataFrame,
                       counts: DataFrame, n_buckets: int) -> DataFrame:
     """Dense rank over the whole frame: the per-bucket counts (one row per

@@ -109,9 +109,7 @@ def test_first_pair_across_position_buckets(spark):
     assert got == want and got[99] == (299, 300)
 
 
-@pytest.mark.parametrize("collect_limit", [200_000, 1])
-def test_partitioned_dense_rank_matches_brute_force(spark, monkeypatch, collect_limit):
-    monkeypatch.setattr(rk, "OFFSET_ROWS_MAX", collect_limit)
+def test_partitioned_dense_rank_matches_brute_force(spark):
     rnd = random.Random(12)
     rows = [(i, rnd.choice(["a", "b", "c", None]), rnd.choice([None] + list(range(25))))
             for i in range(600)]
@@ -136,8 +134,7 @@ def test_nth_highest_through_buckets(spark, monkeypatch):
         assert [r.x for r in got] == [distinct[n - 1] if n <= len(distinct) else None]
 
 
-def test_bucketizer_path_matches_inline_path(spark, monkeypatch):
-    """Many cut points switch the bucket index to a binary search; results stay the same."""
+def test_number_of_buckets_changes_no_result(spark):
     rnd = random.Random(14)
     pairs, next_id, value = [], 0, 7
     for _ in range(500):
@@ -146,26 +143,19 @@ def test_bucketizer_path_matches_inline_path(spark, monkeypatch):
             value = rnd.choice([7, 3, None])
         pairs.append((next_id, value))
     df = spark.createDataFrame(pairs, "id bigint, num bigint").repartition(3)
-    inline = ({r[0] for r in rk.consecutive_values(df, "id", "num", 3, n_buckets=20).collect()},
-              {r[0] for r in rk.consecutive_values_by_order(df, "id", "num", 3, n_buckets=20)
-               .collect()},
-              {r.id: r.rank for r in rk.dense_rank_desc(df, "num", n_buckets=20).collect()})
-    monkeypatch.setattr(rk, "INLINE_CUTS_MAX", 0)
-    searched = ({r[0] for r in rk.consecutive_values(df, "id", "num", 3, n_buckets=20).collect()},
-                {r[0] for r in rk.consecutive_values_by_order(df, "id", "num", 3, n_buckets=20)
-                 .collect()},
-                {r.id: r.rank for r in rk.dense_rank_desc(df, "num", n_buckets=20).collect()})
-    assert inline == searched
-    assert inline[0] == _runs_by_position(pairs, 3) and inline[1] == _runs_adjacent(pairs, 3)
-
-
-def test_null_positions_do_not_break_numbering(spark, monkeypatch):
+    ranks = set()
+    for n in (1, 2, 20, 400):
+        assert {r[0] for r in rk.consecutive_values(df, "id", "num", 3, n_buckets=n).collect()} == _runs_by_position(pairs, 3)
+        assert {r[0] for r in rk.consecutive_values_by_order(df, "id", "num", 3, n_buckets=n).collect()} == _runs_adjacent(pairs, 3)
+        ranks.add(tuple(sorted((r.id, r.rank) for r in rk.dense_rank_desc(df, "num", n_buckets=n).collect())))
+    assert len(ranks) == 1
+
+
+def test_null_positions_do_not_break_numbering(spark):
     df = spark.createDataFrame([(None, 1)] + [(i, i % 3) for i in range(1, 200)],
                                "id bigint, num bigint")
-    for limit in (64, 0):
-        monkeypatch.setattr(rk, "INLINE_CUTS_MAX", limit)
-        numbered, _ = rk.number_rows(df, "id", n_buckets=6)
-        assert numbered.count() == 200
+    numbered, _ = rk.number_rows(df, "id", n_buckets=6)
+    assert numbered.count() == 200
 
 
 def test_ids_survive_another_split_of_the_files(spark, tmp_path):
@@ -204,3 +194,11 @@ def test_salary_runs_and_coverage_by_hand(spark, tmp_path):
     assert [r[0] for r in ranking.consecutive_nums_ids(spark, where).collect()] == [8]
     assert sorted(tuple(r) for r in prices.coin_coverage(spark, where).collect()) == [
         ("Alpha", 1, day, day), ("Beta", 0, None, None)]
+
+
+def test_as_many_buckets_as_asked_for(spark):
+    from coinlake.operators.ranking import cut_points, with_bucket
+    df = spark.range(200_000)
+    cuts = cut_points(df, "id", 5_000)
+    sizes = [r["count"] for r in with_bucket(df, "id", cuts).groupBy("_b").count().collect()]
+    assert 4_500 <= len(sizes) <= 5_000 and max(sizes) <= 80
