@@ -87,6 +87,8 @@ def template_windows(texts: list[bytes], window: int) -> Iterator[tuple]:
 
 def whole_windows(texts: list[bytes], widths: list[int], exact: bool) -> Iterator[tuple]:
     """Hash, text, word number and width of every run of so many words; if ``exact``, only of texts with no more."""
+    if not widths:
+        return
     _, own, owner = templates(texts)
     first_word = np.searchsorted(owner, np.arange(len(texts) + 1))
     for width in widths:
