@@ -47,18 +47,24 @@ def least(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (n - width)], values[n - width:]) if len(values) > n - width else values[:0]
 
 
-def text_segments(texts: list[bytes], min_words: int) -> tuple[np.ndarray, ...]:
-    """Every run of ``min_words`` words as its hash and segment number; every segment as its hash, anchor and text."""
+def text_anchors(texts: list[bytes], min_words: int) -> tuple[np.ndarray, ...]:
+    """Hashes of all words; of every run of ``min_words`` words its first word, anchor and text; where segments begin."""
     data, firsts = join(texts)
     starts, ends = spans(data, NONSPACE)
     words = hashes(data, starts, ends)
     owner = np.searchsorted(firsts, starts, side="right") - 1
-    runs, part = run_hashes(words, min_words), (min_words + 1) // 2
-    at = np.flatnonzero(owner[:len(runs)] == owner[len(owner) - len(runs):])
-    anchors = least(run_hashes(words, part), min_words - part + 1)[at]
-    runs, owner = runs[at], owner[at]
-    opens = np.ones(len(runs), bool)
+    n_runs, part = max(0, len(words) - min_words + 1), (min_words + 1) // 2
+    at = np.flatnonzero(owner[:n_runs] == owner[len(owner) - n_runs:])
+    anchors, owner = least(run_hashes(words, part), min_words - part + 1)[at], owner[at]
+    opens = np.ones(len(at), bool)
     opens[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
+    return words, at, anchors, owner, opens
+
+
+def text_segments(texts: list[bytes], min_words: int) -> tuple[np.ndarray, ...]:
+    """Every run of ``min_words`` words as its hash and segment number; every segment as its hash, anchor and text."""
+    words, at, anchors, owner, opens = text_anchors(texts, min_words)
+    runs = run_hashes(words, min_words)[at]
     heads, segment = np.flatnonzero(opens), np.cumsum(opens) - 1
     placed = mix(runs + (np.arange(len(runs)) - heads[segment]).astype(np.uint64) * _FACTOR)
     sums = np.add.reduceat(placed, heads) if len(heads) else placed
@@ -95,15 +101,17 @@ def cut_runs(text: bytes, repeated: np.ndarray, min_words: int) -> tuple[bytes,
 
 
 def _anchor_rows(min_words: int):
-    """The anchor of every segment, with the key of its document."""
+    """The anchors of every document, each once."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
             for texts in blocks(utf8(batch.column("text"))):
-                *_, anchors, owner = text_segments(texts, min_words)
-                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)),
-                                                  batch.column("doc").take(pa.array(owner + done))], ["anchor", "doc"])
-                done += len(texts)
+                _, _, anchors, owner, opens = text_anchors(texts, min_words)
+                anchors, owner = anchors[opens], owner[opens]
+                order = np.lexsort((anchors, owner))
+                anchors, owner = anchors[order], owner[order]
+                new = np.ones(len(anchors), bool)
+                new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64))], ["anchor"])
     return rows
 
 
@@ -115,7 +123,9 @@ def _segment_rows(min_words: int, bits: np.ndarray):
             for texts in blocks(utf8(batch.column("text"))):
                 runs, segment, segments, anchors, owner = text_segments(texts, min_words)
                 some = passes(bits, anchors)
-                inside = np.flatnonzero(np.isin(np.arange(len(segments)), some)[segment])
+                wanted = np.zeros(len(segments), bool)
+                wanted[some] = True
+                inside = np.flatnonzero(wanted[segment])
                 _, once = np.unique(mix(runs[inside] + mix(segment[inside].astype(np.uint64))), return_index=True)
                 inside = inside[np.sort(once)]
                 ends = np.cumsum(np.bincount(segment[inside], minlength=len(segments))[some])
@@ -132,8 +142,7 @@ def _segment_rows(min_words: int, bits: np.ndarray):
 
 def _later(rows: DataFrame, key: str) -> DataFrame:
     """Rows (doc, key) whose key an earlier document has too."""
-    firsts = (rows.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first != last").select(key, "first"))
+    firsts = rows.groupBy(key).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").select(key, "first")
     return rows.join(firsts, key).where("doc != first").select("doc", key)
 
 
@@ -164,9 +173,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     copy = F.xxhash64("text")
     keyed = docs.select(F.col("doc_id").cast("long"), copy.alias("copy"), "text").where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = keyed.select(F.xxhash64("doc_id", "copy").alias("doc"), "text").mapInArrow(
-        _anchor_rows(min_words), "anchor long, doc long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b")
+    shared = keyed.select("text").mapInArrow(_anchor_rows(min_words), "anchor long").groupBy("anchor").count().where("count > 1")
     segments = written(keyed.mapInArrow(_segment_rows(min_words, mark(shared.select("anchor"))),
                                         "doc_id long, copy long, anchor long, segment long, runs array<long>"),
                        "text-segments").withColumn("doc", F.struct("doc_id", "copy"))
