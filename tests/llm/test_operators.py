@@ -224,6 +224,34 @@ def test_license_keywords_lose_no_match():
             assert first in {n["label"] for n in found}, text
 
 
+HEADERS = {  # usual licence texts and file headers, shortened
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "bsd-3": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met: neither the name of the holder may be used to endorse or promote products derived "
+             "from this software",
+    "gpl-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+             "Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "apache-2": "Licensed under the Apache License, Version 2.0 (the \"License\")",
+    "apache-2,mit": "SPDX-License-Identifier: (MIT OR Apache-2.0)",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+}
+
+
+@pytest.mark.parametrize("between", [" ", "  ", "\n    ", "\n# ", "\n * ", "\n#\n# ", "\n-- "])
+def test_usual_license_texts_over_broken_lines(between):
+    for labels, header in HEADERS.items():
+        text = (header if "SPDX" in header else header.replace(" ", between)).lower().encode()
+        found = licenses.scan(text)
+        assert {n["label"] for n in found[1]} == set(labels.split(",")), text
+        assert found == licenses.scan(text, filtered=False)
+
+
+def test_the_first_license_rule_wins():
+    _, found = licenses.scan(b"this file is distributed under the terms of the gnu lesser general public license, version 3")
+    assert [n["label"] for n in found] == ["lgpl-3"]
+
+
 def test_language_on_texts_not_seen():
     rnd = random.Random(1)
     make = lambda kinds: " ".join(rnd.choice(kinds) + rnd.choice(kinds) for _ in range(40))
