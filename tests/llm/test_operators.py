@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -105,7 +106,7 @@ def test_components_of_a_long_path(spark):
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(61)} | {(99, 99), (100, 99)}
 
 
-def test_nearest_equals_brute_force(spark):
+def test_nearest_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     v = np.round(rng.standard_normal((300, 12)) * rng.choice([1, 40], (300, 1)))
     v[7] = v[8]
@@ -116,8 +117,16 @@ def test_nearest_equals_brute_force(spark):
         s = v @ v[q]
         best = [int(c) for c in np.lexsort((np.arange(300), -s)) if c != q][:5]
         want |= {(q, k + 1, c, int(s[c])) for k, c in enumerate(best)}
-    found = nearest.top_inner_products(df.where("vec_id % 10 = 0"), df, 5).collect()
-    assert {tuple(r) for r in found} == want
+    for size in (8192, 32, 7):  # one block, and many of which queries skip some
+        monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", size)
+        monkeypatch.setattr(nearest, "QUERY_BLOCK", size)
+        found = nearest.top_inner_products(df.where("vec_id % 10 = 0"), df, 5).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_queries_skip_blocks_of_short_vectors():
+    reach = nearest._last_block(np.array([100.0, 50.0, 10.0, 1.0])).func
+    assert reach(pd.Series([2.0, 2.0, 2.0, 2.0, 0.0]), pd.Series([150.0, 20.0, 1.0, -np.inf, 0.0])).tolist() == [0, 2, 3, 3, 3]
 
 
 def test_passages_go_from_the_later_document(spark):
