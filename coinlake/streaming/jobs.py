@@ -19,7 +19,7 @@ from coinlake.functions.numeric import DEFAULT_FACTOR, scale_truncate, scaled_fi
 from coinlake.operators import logs as lg
 from coinlake.operators import users as us
 from coinlake.plans.users import merge_users
-from coinlake.sources.text import number_lines
+from coinlake.sources.text import number_lines, text_columns
 from coinlake.sources.tables import LOG_LINES, MEASURES, USER_RECORDS
 from coinlake.streaming.sinks import file_stream, start, write_batch
 
@@ -61,7 +61,7 @@ def error_lines_text_stream(spark: SparkSession, log_dir: str, sink: str, checkp
     reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.text(log_dir)
+    lines = text_columns(reader.text(log_dir, lineSep="\n"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         write_batch(lg.error_lines(number_lines(batch)), sink, batch_id)

@@ -91,3 +91,18 @@ def test_text_log_stream_numbers_lines(spark, scratch):
     want = sorted((name, j + 1, line) for name in names for j, line in enumerate(files[name])
                   if "ERROR" in line)
     assert got == want
+
+
+def test_log_lines_keep_byte_order_marks_and_all_line_ends(spark, tmp_path):
+    files = {"mark": "﻿error one\nb\n", "mark-open": "﻿a\r\nb", "plain": "a\rb\r\n\r\nc\r", "open": "x\n\ny", "long": "﻿" + "line é\n" * 5000}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = {"mark": ["﻿error one", "b"], "mark-open": ["﻿a", "b"], "plain": ["a", "b", "", "c"], "open": ["x", "", "y"],
+            "long": ["﻿line é"] + ["line é"] * 4999}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # the long file is read in several parts
+    try:
+        rows = read_log_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {name: [r.value for r in sorted(rows, key=lambda r: r.line_no) if r.file_name.endswith("/" + name)] for name in files}
+    assert found == want
