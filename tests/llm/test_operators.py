@@ -50,6 +50,16 @@ def test_shards_are_contiguous_and_even(docs):
     assert by_id[0]["size"] == 16 and by_id[9].text_crc32 == zlib.crc32(TEXTS[9].encode())
 
 
+def test_shards_have_equal_bytes(spark):
+    rnd = random.Random(5)
+    rows = [(i, "x" * rnd.choice((0, 10, 200, 900))) for i in range(600)]
+    sizes = dict.fromkeys(range(8), 0)
+    for r in shards.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect():
+        sizes[r["shard"]] += r["size"]
+    target = sum(sizes.values()) / 8
+    assert all(abs(size - target) <= 916 for size in sizes.values())
+
+
 def test_token_counts_equal_the_library(docs):
     library = Tokenizer.from_file(TOKENIZER)
     want = sorted((len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids))
