@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.bitfilter import mark, passes
 from coinlake.llm.storage import written
-from coinlake.llm.wordbytes import ALNUM, LOWER, blocks, hashes, join, mix, spans, utf8
+from coinlake.llm.wordbytes import ALNUM, LOWER, blocks, each_text, hashes, join, mix, spans
 
 WINDOW = 8  # template words in a window
 MIN_SHORT = 4  # words of the shortest question that is searched
@@ -116,7 +116,7 @@ def _window_rows(window: int, id_col: str, widths: list[int], bits: np.ndarray |
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in blocks(utf8(batch.column("text"))):
+            for texts in blocks(each_text(batch.column("text"))):
                 for found, owner, word, at, kind, own in template_windows(texts, window):
                     if bits is not None:
                         some = passes(bits, found)

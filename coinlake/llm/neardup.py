@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coinlake.llm.bitfilter import mark, passes
 from coinlake.llm.components import components
 from coinlake.llm.storage import written
-from coinlake.llm.wordbytes import LOWER, NONSPACE, blocks, group_counts, hashes, join, mix, spans, utf8
+from coinlake.llm.wordbytes import LOWER, NONSPACE, blocks, each_text, group_counts, hashes, join, mix, spans
 
 # A pair of similarity 0.8 agrees in no band with a chance of 5 in a million.
 BANDS, ROWS = 40, 6
@@ -134,7 +134,7 @@ def _sketch(k: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in blocks(utf8(batch.column("text"))):
+            for texts in blocks(each_text(batch.column("text"))):
                 sets = shingle_sets(texts, k)
                 names = [np.array([mix(s).sum(), mix(s ^ _STEP).sum()], np.uint64).tobytes() if len(s) else None
                          for s in sets]
@@ -155,7 +155,7 @@ def _full_sets(k: int, bits: np.ndarray):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             some = passes(bits, batch.column("key").to_numpy().view(np.uint64))
-            for texts in blocks(utf8(batch.column("text").take(pa.array(some)))):
+            for texts in blocks(each_text(batch.column("text").take(pa.array(some)))):
                 found = [s for s in shingle_sets(texts, k) if len(s)]
                 names = [np.array([mix(s).sum(), mix(s ^ _STEP).sum()], np.uint64).tobytes() for s in found]
                 yield pa.RecordBatch.from_arrays(

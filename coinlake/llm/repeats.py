@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coinlake.llm.bitfilter import mark, passes
 from coinlake.llm.storage import written
-from coinlake.llm.wordbytes import NONSPACE, blocks, hashes, join, mix, spans, utf8
+from coinlake.llm.wordbytes import NONSPACE, blocks, each_text, hashes, join, mix, spans
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,7 +104,7 @@ def _anchor_rows(min_words: int):
     """The anchors of every document, each once."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in blocks(utf8(batch.column("text"))):
+            for texts in blocks(each_text(batch.column("text"))):
                 _, _, anchors, owner, opens = text_anchors(texts, min_words)
                 anchors, owner = anchors[opens], owner[opens]
                 order = np.lexsort((anchors, owner))
@@ -120,7 +120,7 @@ def _segment_rows(min_words: int, bits: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in blocks(utf8(batch.column("text"))):
+            for texts in blocks(each_text(batch.column("text"))):
                 runs, segment, segments, anchors, owner = text_segments(texts, min_words)
                 some = passes(bits, anchors)
                 wanted = np.zeros(len(segments), bool)
@@ -151,7 +151,7 @@ def _cutter(min_words: int):
     @F.arrow_udf("struct<text:string,cut_lines:int>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         found = [cut_runs(t, np.array(x.as_py(), np.int64).view(np.uint64), min_words) if x.is_valid else (None, 0)
-                 for t, x in zip(utf8(texts), repeated)]
+                 for t, x in zip(each_text(texts), repeated)]
         return pa.StructArray.from_arrays(
             [pa.array([t for t, _ in found], pa.binary()).cast(pa.string()), pa.array([n for _, n in found], pa.int32())],
             ["text", "cut_lines"])

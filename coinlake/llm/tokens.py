@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -63,9 +63,14 @@ class Encoder:
     """Encodes texts to ids, as unsigned 32-bit integers."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as f:
             self.merger = _merger(json.load(f))
-        self.tokenizer = load_tokenizer(path)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Read when a text needs it; it holds more memory than the merger, in every Python worker."""
+        return load_tokenizer(self.path)
 
     def encode(self, text: str) -> np.ndarray:
         if self.merger:

@@ -9,7 +9,7 @@ overlapping windows and is as toxic as its worst window.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinlake.llm import gru
-from coinlake.llm.wordbytes import ALNUM, LOWER, blocks, group_counts, hashes, join, spans, utf8
+from coinlake.llm.wordbytes import ALNUM, LOWER, blocks, each_text, group_counts, hashes, join, spans
 
 WINDOW, STRIDE = 40, 30  # words in a window, and from one window's start to the next
 _HIDDEN, _WORD, _CHAR, _PAIRS = 8, 8, 4, 1024
@@ -29,7 +29,7 @@ class ToxicityModel:
     def __init__(self, vocabulary: np.ndarray, weights: dict[str, np.ndarray], shift: float = 0.0):
         self.vocabulary, self.weights, self.shift = vocabulary, weights, shift
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
+    def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         """Toxicity of each text, 0 to 1; the score of no words for a text without any."""
         out = [self._worst(block) for block in blocks(texts)]
         logits = np.concatenate(out) if out else np.zeros(0)
@@ -231,7 +231,7 @@ def toxicity_column(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function: text to its toxicity, 0 to 1. A null text scores as an empty one."""
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(model.scores(utf8(column)), pa.float64())
+        return pa.array(model.scores(each_text(column)), pa.float64())
 
     return score
 

@@ -6,12 +6,12 @@ Text stays UTF-8 bytes inside numpy arrays; no Python object is made per word.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20  # texts are handled in blocks of about this size to bound memory
+BLOCK_BYTES = 1 << 18  # texts are handled in blocks of about this size, as arrays made from them are many times larger
 _SEGMENT = 1 << 18  # bytes hashed with one table of powers
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -42,16 +42,23 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def blocks(texts: list[bytes], limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+def each_text(column: pa.Array, at_once: int = 100) -> Iterator[bytes]:
+    """As :func:`utf8`, but only a few texts exist as bytes at a time, however long the column."""
+    for at in range(0, len(column), at_once):
+        yield from utf8(column.slice(at, at_once))
+
+
+def blocks(texts: Iterable[bytes], limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """Consecutive runs of texts of about ``limit`` bytes; a longer text is a run of its own."""
-    start = size = 0
-    for i, text in enumerate(texts):
+    run, size = [], 0
+    for text in texts:
         if size and size + len(text) > limit:
-            yield texts[start:i]
-            start, size = i, 0
+            yield run
+            run, size = [], 0
+        run.append(text)
         size += len(text) + 1
-    if start < len(texts):
-        yield texts[start:]
+    if run:
+        yield run
 
 
 def join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

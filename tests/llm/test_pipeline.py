@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from coinlake.llm import leaks, packing, toxicity
+from coinlake.llm import leaks, packing, repeats, tokens, toxicity
 from tests.llm.test_operators import TOKENIZER, prose
 
 QUESTION = "A farmer has 12 rows of 7 trees each and sells half of all the apples at the market"
@@ -63,3 +66,21 @@ def test_short_questions_and_runs_that_do_not_touch(spark):
     docs = spark.createDataFrame([(1, "He asked: what is the capital of France? Nobody knew."), (2, "What is the capital of it all?"),
                                   (3, f"{first} {prose(4, 20)} {second}"), (4, "why so?")], "doc_id long, text string")
     assert [tuple(r) for r in leaks.find_leaks(docs, items).collect()] == [(1, 1, 6, 6, 0)]
+
+
+def test_memory_does_not_follow_the_number_of_texts_in_a_batch():
+    batch = pa.RecordBatch.from_pydict({"text": [prose(i % 50, 150) for i in range(30_000)]})
+    tracemalloc.start()
+    try:
+        for _ in repeats._anchor_rows(50)(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_usual_texts_need_no_second_tokenizer_in_memory():
+    encoder = tokens.Encoder(TOKENIZER)
+    usual = encoder.encode("A few words.\n").tolist()
+    assert "tokenizer" not in vars(encoder)
+    assert usual == encoder.tokenizer.encode("A few words.\n", add_special_tokens=False).ids
